@@ -168,3 +168,15 @@ def lead_level_last_paid_click(sessions: DataFrame, leads: DataFrame, organic: s
     out = out.join(visit, (out["visitor_id"] == visit["_pv"]) & (out["_as_of"] == visit["_pv_time"]), "left")
     return out.select("lead_id", "visitor_id", "created_at", "amount", "status_id",
                       F.col("_as_of").alias("visit_date"), "utm_source", "utm_medium", "utm_campaign")
+
+
+def top_last_paid_clicks(mart: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` mart rows with the largest amount.
+
+    Order: amount descending NULLs last, then visit_date, utm_source, utm_medium,
+    utm_campaign and visitor_id ascending NULLs last.  Spark plans the sort and
+    limit as a per-partition top-k merged in one place.
+    """
+    return mart.orderBy(F.desc_nulls_last("amount"),
+                        *[F.asc_nulls_last(c) for c in VISIT_OUT[1:]],
+                        F.asc_nulls_last("visitor_id")).limit(n)

@@ -7,6 +7,9 @@ replaces the previous version instead of appending duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_POSITION = "_export_position"
 
 # CSV export conventions: UTF-8 with a header line, an empty field for NULL,
 # timestamps to the millisecond, text written exactly (no padding stripped).
@@ -44,3 +47,20 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export written by :func:`export_csv` back with its schema."""
     opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
     return spark.read.options(**opts).schema(schema).csv(path)
+
+
+def export_ordered_csv(top: DataFrame, path: str) -> DataFrame:
+    """Export a bounded, ordered result (a top-k report) as one CSV file and
+    return the exported rows in the same order.
+
+    The rows are numbered in result order and stored once as Parquet beside the
+    CSV, so the report is computed a single time; the CSV and the returned rows
+    both come from that stored copy.  ``top`` must end in ``orderBy(...).limit(k)``,
+    whose single output partition carries the rows in order, so an increasing id
+    numbers them without another sort.
+    """
+    numbered = top.withColumn(_POSITION, F.monotonically_increasing_id())
+    stored = write_table(numbered.coalesce(1), path + ".parquet")
+    ordered = stored.orderBy(_POSITION).drop(_POSITION)
+    export_csv(ordered, path)
+    return ordered
