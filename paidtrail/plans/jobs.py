@@ -319,3 +319,90 @@ def lost_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leads_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.leads_by_status(_leads(spark, tables_dir))
+
+
+# --- scheduled runs ------------------------------------------------------------------
+
+# The nineteen dashboard reports, each published as its own table.
+DASHBOARD_REPORTS = (
+    "visitors_by_weekday", "visitors_by_day", "visitors_by_medium", "visitors_by_medium_day",
+    "visitors_by_source_medium_day", "visitors_by_medium_weekday", "visitors_by_medium_week",
+    "leads_by_weekday", "leads_by_day", "visitors_and_leads_by_day", "funnel_counts", "funnel_rates",
+    "spend_by_channel_day", "spend_by_source_day", "spend_by_channel_weekday",
+    "unit_economics_by_source", "cost_revenue_by_source", "cost_revenue_by_channel_day",
+    "days_to_lead_percentile",
+)
+
+
+def _dashboard_tables(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mart: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "visitors_by_weekday": traffic.visitors_by_weekday(sessions),
+        "visitors_by_day": traffic.visitors_by_day(sessions),
+        "visitors_by_medium": traffic.visitors_by_medium(sessions),
+        "visitors_by_medium_day": traffic.visitors_by_medium_day(sessions),
+        "visitors_by_source_medium_day": traffic.visitors_by_source_medium_day(sessions),
+        "visitors_by_medium_weekday": traffic.visitors_by_medium_weekday(sessions),
+        "visitors_by_medium_week": traffic.visitors_by_medium_week(sessions),
+        "leads_by_weekday": traffic.leads_by_weekday(leads),
+        "leads_by_day": traffic.leads_by_day(leads),
+        "visitors_and_leads_by_day": traffic.visitors_and_leads_by_day(sessions, leads),
+        "funnel_counts": funnel.funnel_counts(mart),
+        "funnel_rates": funnel.funnel_rates(mart),
+        "spend_by_channel_day": spend.spend_by_channel_day(ads),
+        "spend_by_source_day": spend.spend_by_source_day(ads),
+        "spend_by_channel_weekday": spend.spend_by_channel_weekday(ads),
+        "unit_economics_by_source": campaigns.unit_economics_by_source(mart, ads),
+        "cost_revenue_by_source": revenue.cost_revenue_by_source(sessions, leads, ads),
+        "cost_revenue_by_channel_day": revenue.cost_revenue_by_channel_day(sessions, leads, ads),
+        "days_to_lead_percentile": funnel.days_to_lead_percentile(mart),
+    }
+
+
+def publish_dashboard(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mart: DataFrame,
+                      folder: str) -> dict[str, str]:
+    """Write every dashboard report as its own Parquet table under ``folder``.
+
+    ``mart`` should be a stored table (read back), so the reports built on it
+    share one computation of the attribution.  Returns report name -> path.
+    """
+    paths = {}
+    for name, report in _dashboard_tables(sessions, leads, ads, mart).items():
+        paths[name] = os.path.join(folder, name)
+        report.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the nineteen dashboard reports and publish each as a table.
+
+    Returns a listing of the published tables (report name, path, row count),
+    read from the stored tables.
+    """
+    folder = job_dir(spark, tables_dir, "dashboard_refresh")
+    sessions, leads, ads = _sessions(spark, tables_dir), _leads(spark, tables_dir), _ads(spark, tables_dir)
+    mart = sinks.write_table(attribution.last_paid_click(sessions, leads), os.path.join(folder, "_mart"))
+    paths = publish_dashboard(sessions, leads, ads, mart, os.path.join(folder, "reports"))
+    return sinks.table_listing(spark, paths)
+
+
+def nightly_marketing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly end-to-end run over the four inputs.
+
+    Steps: read the inputs with their declared schemas; rebuild and publish the
+    attribution mart; export the top attributed visitors and the top campaign-days
+    as CSV; publish the full campaign-day table and every dashboard report.  All
+    outputs are written in overwrite mode, so a rerun after a stop replaces them.
+    Every step after the mart reads the stored mart.  Returns the stored
+    campaign-day performance table.
+    """
+    folder = job_dir(spark, tables_dir, "nightly_marketing_report")
+    sessions, leads, ads = _sessions(spark, tables_dir), _leads(spark, tables_dir), _ads(spark, tables_dir)
+    mart = sinks.write_table(attribution.last_paid_click(sessions, leads), os.path.join(folder, "last_paid_click"))
+    sinks.export_ordered_csv(attribution.top_last_paid_clicks(mart),
+                             os.path.join(folder, "exports", "top_last_paid_clicks.csv"))
+    performance = sinks.write_table(campaigns.campaign_daily_performance(mart, ads),
+                                    os.path.join(folder, "campaign_daily_performance"))
+    sinks.export_ordered_csv(campaigns.top_campaign_performance(mart, ads),
+                             os.path.join(folder, "exports", "top_campaign_performance.csv"))
+    publish_dashboard(sessions, leads, ads, mart, os.path.join(folder, "dashboard"))
+    return performance

@@ -64,3 +64,17 @@ def export_ordered_csv(top: DataFrame, path: str) -> DataFrame:
     ordered = stored.orderBy(_POSITION).drop(_POSITION)
     export_csv(ordered, path)
     return ordered
+
+
+def table_listing(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One row per published table: name, path and row count of the stored table.
+
+    The counts are Spark jobs over the stored tables, unioned into one frame."""
+    frames = [spark.read.parquet(path).groupBy().count()
+              .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"),
+                      F.col("count").alias("row_count"))
+              for name, path in paths.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
