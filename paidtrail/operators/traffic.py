@@ -131,3 +131,57 @@ def channel_overlap_visitors(sessions: DataFrame) -> DataFrame:
     pairs = a.select("_visitors", "source_a", "_i",
                      F.explode(F.slice("_sources", F.col("_i") + 2, F.size("_sources"))).alias("source_b"))
     return pairs.groupBy("source_a", "source_b").agg(F.sum("_visitors").cast("long").alias("shared_visitors"))
+
+
+def landing_page_performance(sessions_full: DataFrame, leads: DataFrame) -> DataFrame:
+    """Visitors and later leads per landing page (exact URL text, NULL its own page).
+
+    count_visitors: distinct visitors with a visit to the page; paid_visitors: those
+    with a paid visit there; visitors_with_lead: those with a lead created at or
+    after some visit to the page; leads_after: distinct leads created at or after a
+    visit of the same visitor to the page.  A lead can count for several pages.
+
+    Plan: visits collapse to one row per (page, visitor) holding the first visit
+    time (combined map-side), so the join to leads pairs a lead with each page its
+    visitor saw, never with each visit.
+    """
+    from paidtrail.functions import is_paid
+
+    per_visitor = sessions_full.where(F.col("visitor_id").isNotNull()) \
+        .groupBy("landing_page", "visitor_id") \
+        .agg(F.min("visit_date").alias("_first_visit"), F.max(is_paid("medium")).alias("_paid"))
+    lead_rows = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", "lead_id", "created_at")
+    pairs = per_visitor.join(lead_rows, "visitor_id", "left") \
+        .withColumn("_after", F.col("created_at") >= F.col("_first_visit"))
+    return pairs.groupBy("landing_page").agg(
+        F.count_distinct("visitor_id").alias("count_visitors"),
+        F.count_distinct(F.when(F.col("_paid"), F.col("visitor_id"))).alias("paid_visitors"),
+        F.count_distinct(F.when(F.col("_after"), F.col("visitor_id"))).alias("visitors_with_lead"),
+        F.count_distinct(F.when(F.col("_after"), F.col("lead_id"))).alias("leads_after"))
+
+
+def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Weekly cohorts of new visitors and the share who become leads within 7 and 30 days.
+
+    A visitor's first visit is its least visit_date (all mediums); its cohort is
+    the Monday of that ISO week.  leads_7d / leads_30d count cohort visitors with a
+    lead created at or after the first visit and less than 7 x 24 h / 30 x 24 h
+    after it; rate_7d / rate_30d are 100 * leads / visitors, exact to two places.
+    """
+    from paidtrail.functions import percent, week_monday
+
+    firsts = sessions.where(F.col("visitor_id").isNotNull()) \
+        .groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
+    lead_times = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", "created_at")
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("created_at"))
+    day_us = 24 * 3600 * 1_000_000
+    flags = firsts.join(lead_times, "visitor_id", "left").groupBy("visitor_id", "_first").agg(
+        F.max((lag_us >= 0) & (lag_us < 7 * day_us)).alias("_in7"),
+        F.max((lag_us >= 0) & (lag_us < 30 * day_us)).alias("_in30"))
+    cohorts = flags.groupBy(week_monday("_first").alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.coalesce("_in7", F.lit(False))).alias("leads_7d"),
+        F.count_if(F.coalesce("_in30", F.lit(False))).alias("leads_30d"))
+    return cohorts.select("cohort_week", "visitors", "leads_7d", "leads_30d",
+                          percent("leads_7d", "visitors").alias("rate_7d"),
+                          percent("leads_30d", "visitors").alias("rate_30d"))

@@ -19,7 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.operators import attribution, campaigns, funnel, quality, revenue, spend, traffic
+from paidtrail.operators import attribution, campaigns, funnel, history, paths, quality, revenue, spend, traffic
 from paidtrail.session import output_dir
 from paidtrail.sources import readers, schemas, sinks
 
@@ -406,3 +406,33 @@ def nightly_marketing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                              os.path.join(folder, "exports", "top_campaign_performance.csv"))
     publish_dashboard(sessions, leads, ads, mart, os.path.join(folder, "dashboard"))
     return performance
+
+
+# --- paths, cohorts and history --------------------------------------------------------
+
+def visit_sessionization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.visit_sessionization(_sessions(spark, tables_dir))
+
+
+def paid_touches_before_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.paid_touches_before_lead(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir))
+
+
+def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.linear_touch_attribution(_sessions(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def markov_chain_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.markov_chain_attribution(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir))
+
+
+def landing_page_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.landing_page_performance(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir))
+
+
+def visitor_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.visitor_cohort_conversion(_sessions(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def attributed_revenue_as_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.attributed_revenue_as_of_day(_sessions(spark, tables_dir), _leads(spark, tables_dir))
