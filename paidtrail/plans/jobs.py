@@ -436,3 +436,62 @@ def visitor_cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def attributed_revenue_as_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.attributed_revenue_as_of_day(_sessions(spark, tables_dir), _leads(spark, tables_dir))
+
+
+# --- incremental and streaming ----------------------------------------------------------
+
+def attribution_mart_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver visits and leads month by month (by their own timestamps) and merge
+    each month into the stored mart; the result equals a full rebuild."""
+    from pyspark.sql import functions as F
+
+    from paidtrail.streaming import jobs as stream_jobs
+
+    root = os.path.join(job_dir(spark, tables_dir, "attribution_mart_incremental_refresh"), "store")
+    return stream_jobs.attribution_mart_incremental_refresh(
+        spark, _sessions(spark, tables_dir), _leads(spark, tables_dir),
+        F.date_format("visit_date", "yyyy-MM"), F.date_format("created_at", "yyyy-MM"), root)
+
+
+def streaming_last_paid_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paidtrail.streaming import jobs as stream_jobs
+
+    return stream_jobs.streaming_last_paid_click(
+        spark, readers.table_path(tables_dir, "sessions"), readers.table_path(tables_dir, "leads"),
+        job_dir(spark, tables_dir, "streaming_last_paid_click"))
+
+
+def streaming_campaign_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paidtrail.streaming import jobs as stream_jobs
+
+    return stream_jobs.streaming_campaign_daily_funnel(
+        spark, readers.table_path(tables_dir, "sessions"), readers.table_path(tables_dir, "leads"),
+        job_dir(spark, tables_dir, "streaming_campaign_daily_funnel"))
+
+
+def streaming_visitors_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paidtrail.streaming import jobs as stream_jobs
+
+    return stream_jobs.streaming_visitors_by_date(
+        spark, readers.table_path(tables_dir, "sessions"), job_dir(spark, tables_dir, "streaming_visitors_by_date"))
+
+
+def streaming_campaign_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paidtrail.streaming import jobs as stream_jobs
+
+    return stream_jobs.streaming_campaign_daily_spend(
+        spark, stream_jobs.feed_paths(tables_dir), job_dir(spark, tables_dir, "streaming_campaign_daily_spend"))
+
+
+def spend_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert both spend exports into the stored spend table keyed on feed, ad and date."""
+    from paidtrail.streaming import jobs as stream_jobs
+
+    feeds = {feed: readers.scan_ad_feed(spark, readers.table_path(tables_dir, feed), feed, full=True).drop("feed")
+             for feed in schemas.AD_FEEDS}
+    return stream_jobs.spend_feed_merge(spark, feeds, os.path.join(job_dir(spark, tables_dir, "spend_feed_merge"),
+                                                                   "store"))
+
+
+def visitors_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.visitors_by_date(_sessions(spark, tables_dir))
