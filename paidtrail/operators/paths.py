@@ -26,8 +26,11 @@ from paidtrail.operators.sequence import ordered_scan
 # so workers need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UTM_FROM_VISIT = [F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
-                  F.col("campaign").alias("utm_campaign")]
+
+
+def _utm_from_visit():
+    return [F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
+            F.col("campaign").alias("utm_campaign")]
 
 
 def _lead_rows(leads: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def linear_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame
     campaigns.
     """
     touches = sessions.where(is_paid("medium") & F.col("visitor_id").isNotNull()) \
-        .select("visitor_id", "visit_date", *UTM_FROM_VISIT).distinct()
+        .select("visitor_id", "visit_date", *_utm_from_visit()).distinct()
     utm = ["utm_source", "utm_medium", "utm_campaign"]
     per_campaign = touches.select("visitor_id", *utm).distinct()
     lead_campaigns = _lead_rows(leads).select("visitor_id", "lead_id", "created_at", "amount") \

@@ -495,3 +495,14 @@ def spend_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitors_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.visitors_by_date(_sessions(spark, tables_dir))
+
+
+def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the purchase scorer on closed leads and score the open ones."""
+    from paidtrail.operators import propensity
+
+    features = propensity.lead_features(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir, full=True))
+    path = os.path.join(job_dir(spark, tables_dir, "purchase_propensity_model"), "features")
+    stored = sinks.write_table(features, path)
+    model = propensity.train_propensity(stored)
+    return propensity.score(model, stored.where("label is null"))
