@@ -14,7 +14,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def test_data_dir() -> str:
+def tables_root() -> str:
     folder = os.environ.get("TEST_DATA_DIR")
     if not folder:
         pytest.skip("TEST_DATA_DIR is not set")
@@ -43,4 +43,4 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return test_data_dir()
+    return tables_root()
