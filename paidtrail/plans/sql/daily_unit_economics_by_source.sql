@@ -24,9 +24,9 @@ pairs as (
      and f.utm_medium = s.utm_medium and f.utm_campaign = s.utm_campaign
 )
 select visit_date, utm_source, cast(sum(total_cost) as bigint) as total_cost, cast(sum(visitors_count) as bigint) as visitors, cast(sum(leads_count) as bigint) as leads, cast(sum(purchases_count) as bigint) as purchases, cast(sum(revenue) as bigint) as revenue, 
-       case when (sum(visitors_count)) is null or (sum(visitors_count)) = 0 or (sum(total_cost)) is null then null else (sign(sum(total_cost)) * sign(sum(visitors_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(visitors_count) as hugeint))) // (2 * abs(cast(sum(visitors_count) as hugeint))))) / 100.0 end as cpu,
-       case when (sum(leads_count)) is null or (sum(leads_count)) = 0 or (sum(total_cost)) is null then null else (sign(sum(total_cost)) * sign(sum(leads_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(leads_count) as hugeint))) // (2 * abs(cast(sum(leads_count) as hugeint))))) / 100.0 end as cpl,
-       case when (sum(purchases_count)) is null or (sum(purchases_count)) = 0 or (sum(total_cost)) is null then null else (sign(sum(total_cost)) * sign(sum(purchases_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(purchases_count) as hugeint))) // (2 * abs(cast(sum(purchases_count) as hugeint))))) / 100.0 end as cppu,
-       case when (sum(total_cost)) is null or (sum(total_cost)) = 0 or (100 * (sum(revenue) - sum(total_cost))) is null then null else (sign(100 * (sum(revenue) - sum(total_cost))) * sign(sum(total_cost)) * ((200 * abs(cast(100 * (sum(revenue) - sum(total_cost)) as hugeint)) + abs(cast(sum(total_cost) as hugeint))) // (2 * abs(cast(sum(total_cost) as hugeint))))) / 100.0 end as roi
+       case when (sum(visitors_count)) is null or (sum(visitors_count)) = 0 or (sum(total_cost)) is null then null else cast((sign(sum(total_cost)) * sign(sum(visitors_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(visitors_count) as hugeint))) // (2 * abs(cast(sum(visitors_count) as hugeint))))) / 100.0 as decimal(38, 2)) end as cpu,
+       case when (sum(leads_count)) is null or (sum(leads_count)) = 0 or (sum(total_cost)) is null then null else cast((sign(sum(total_cost)) * sign(sum(leads_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(leads_count) as hugeint))) // (2 * abs(cast(sum(leads_count) as hugeint))))) / 100.0 as decimal(38, 2)) end as cpl,
+       case when (sum(purchases_count)) is null or (sum(purchases_count)) = 0 or (sum(total_cost)) is null then null else cast((sign(sum(total_cost)) * sign(sum(purchases_count)) * ((200 * abs(cast(sum(total_cost) as hugeint)) + abs(cast(sum(purchases_count) as hugeint))) // (2 * abs(cast(sum(purchases_count) as hugeint))))) / 100.0 as decimal(38, 2)) end as cppu,
+       case when (sum(total_cost)) is null or (sum(total_cost)) = 0 or (100 * (sum(revenue) - sum(total_cost))) is null then null else cast((sign(100 * (sum(revenue) - sum(total_cost))) * sign(sum(total_cost)) * ((200 * abs(cast(100 * (sum(revenue) - sum(total_cost)) as hugeint)) + abs(cast(sum(total_cost) as hugeint))) // (2 * abs(cast(sum(total_cost) as hugeint))))) / 100.0 as decimal(38, 2)) end as roi
 from pairs
 group by visit_date, utm_source

@@ -28,7 +28,7 @@ per as (
     group by f.utm_source, f.utm_medium, f.utm_campaign
 ),
 scored as (
-    select *, case when (total_cost) is null or (total_cost) = 0 or (100 * (revenue - total_cost)) is null then null else (sign(100 * (revenue - total_cost)) * sign(total_cost) * ((200 * abs(cast(100 * (revenue - total_cost) as hugeint)) + abs(cast(total_cost as hugeint))) // (2 * abs(cast(total_cost as hugeint))))) / 100.0 end as roi
+    select *, case when (total_cost) is null or (total_cost) = 0 or (100 * (revenue - total_cost)) is null then null else cast((sign(100 * (revenue - total_cost)) * sign(total_cost) * ((200 * abs(cast(100 * (revenue - total_cost) as hugeint)) + abs(cast(total_cost as hugeint))) // (2 * abs(cast(total_cost as hugeint))))) / 100.0 as decimal(38, 2)) end as roi
     from per where total_cost > 0
 )
 select cast(row_number() over (order by roi desc nulls last, utm_source asc nulls last,

@@ -13,6 +13,6 @@ with firsts as (
     from flags group by 1
 )
 select cohort_week, visitors, leads_7d, leads_30d,
-       case when (visitors) is null or (visitors) = 0 or (100 * leads_7d) is null then null else (sign(100 * leads_7d) * sign(visitors) * ((200 * abs(cast(100 * leads_7d as hugeint)) + abs(cast(visitors as hugeint))) // (2 * abs(cast(visitors as hugeint))))) / 100.0 end as rate_7d,
-       case when (visitors) is null or (visitors) = 0 or (100 * leads_30d) is null then null else (sign(100 * leads_30d) * sign(visitors) * ((200 * abs(cast(100 * leads_30d as hugeint)) + abs(cast(visitors as hugeint))) // (2 * abs(cast(visitors as hugeint))))) / 100.0 end as rate_30d
+       case when (visitors) is null or (visitors) = 0 or (100 * leads_7d) is null then null else cast((sign(100 * leads_7d) * sign(visitors) * ((200 * abs(cast(100 * leads_7d as hugeint)) + abs(cast(visitors as hugeint))) // (2 * abs(cast(visitors as hugeint))))) / 100.0 as decimal(38, 2)) end as rate_7d,
+       case when (visitors) is null or (visitors) = 0 or (100 * leads_30d) is null then null else cast((sign(100 * leads_30d) * sign(visitors) * ((200 * abs(cast(100 * leads_30d as hugeint)) + abs(cast(visitors as hugeint))) // (2 * abs(cast(visitors as hugeint))))) / 100.0 as decimal(38, 2)) end as rate_30d
 from cohorts
