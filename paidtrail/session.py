@@ -56,11 +56,17 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """Root folder for the tables and exports the jobs write.
 
     An explicit ``out_dir`` wins; then the ``paidtrail.output.dir`` setting; else a
-    ``paidtrail-output`` folder beside the shared checkpoint folder's contents.
+    ``paidtrail-output`` folder inside the configured ``spark.checkpoint.dir``.  The
+    configured folder is used rather than the per-application subfolder Spark makes
+    inside it, so a later session finds the stores and stream checkpoints of an
+    earlier one and resumes them.
     """
     if out_dir:
         return out_dir
     configured = spark.conf.get("paidtrail.output.dir", None)
     if configured:
         return configured
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return os.path.join(base, "paidtrail-output")
     return os.path.join(checkpoint_dir(spark), "paidtrail-output")

@@ -47,3 +47,16 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert text.splitlines()[0].startswith("visitor_id,visit_date,utm_source")
     assert "Оплачено" in text and "2023-06-02 23:30:00.000" in text
     assert "b,2023-06-05 10:00:00.000,vk,cpc,x,,,,," in text
+
+
+def test_output_folder_is_stable_across_sessions(spark):
+    from paidtrail.session import output_dir
+
+    configured = spark.conf.get("paidtrail.output.dir")
+    assert output_dir(spark) == configured
+    spark.conf.unset("paidtrail.output.dir")
+    try:
+        assert output_dir(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+        assert output_dir(spark) == output_dir(spark)
+    finally:
+        spark.conf.set("paidtrail.output.dir", configured)
