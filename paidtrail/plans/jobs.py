@@ -18,6 +18,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paidtrail.operators import attribution, campaigns, funnel, history, paths, quality, revenue, spend, traffic
 from paidtrail.session import output_dir
@@ -358,15 +359,38 @@ def _dashboard_tables(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mar
     }
 
 
+def daily_visitor_channels(sessions: DataFrame) -> DataFrame:
+    """Distinct (visitor_id, calendar date, source, medium) rows of the visit log.
+
+    Every traffic report buckets visits by a function of the calendar date
+    (weekday, day of month, ISO week), so distinct visitors per bucket computed
+    from these rows equal those computed from the full log.  The reduction is
+    combined map-side: a crawler cookie shrinks to one row per day and channel.
+    """
+    return sessions.select("visitor_id", F.to_date("visit_date").alias("visit_date"), "source", "medium") \
+        .distinct()
+
+
 def publish_dashboard(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mart: DataFrame,
                       folder: str) -> dict[str, str]:
     """Write every dashboard report as its own Parquet table under ``folder``.
 
     ``mart`` should be a stored table (read back), so the reports built on it
-    share one computation of the attribution.  Returns report name -> path.
+    share one computation of the attribution.  The traffic reports read one stored
+    reduction of the visit log (:func:`daily_visitor_channels`) instead of scanning
+    the log once each; any-touch revenue still reads the visits, since it counts
+    every visit row.  Returns report name -> path.
     """
+    daily = sinks.write_table(daily_visitor_channels(sessions), os.path.join(folder, "_daily_visitor_channels"))
+    traffic_reports = {
+        "visitors_by_weekday", "visitors_by_day", "visitors_by_medium", "visitors_by_medium_day",
+        "visitors_by_source_medium_day", "visitors_by_medium_weekday", "visitors_by_medium_week",
+        "visitors_and_leads_by_day"}
+    reports = _dashboard_tables(daily, leads, ads, mart)
+    reports.update({name: report for name, report in _dashboard_tables(sessions, leads, ads, mart).items()
+                    if name not in traffic_reports})
     paths = {}
-    for name, report in _dashboard_tables(sessions, leads, ads, mart).items():
+    for name, report in reports.items():
         paths[name] = os.path.join(folder, name)
         report.write.mode("overwrite").parquet(paths[name])
     return paths
