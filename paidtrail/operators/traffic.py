@@ -185,3 +185,30 @@ def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFram
     return cohorts.select("cohort_week", "visitors", "leads_7d", "leads_30d",
                           percent("leads_7d", "visitors").alias("rate_7d"),
                           percent("leads_30d", "visitors").alias("rate_30d"))
+
+
+def tag_key(c) -> "F.Column":
+    """A UTM tag folded for comparison: surrounding spaces removed, lower case."""
+    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+
+
+def normalised_source_traffic(sessions: DataFrame) -> DataFrame:
+    """Traffic per source and campaign after folding the tags ('VK', 'yandex ',
+    'Python-Start' join 'vk', 'yandex', 'python-start').
+
+    One row per (source_key, campaign_key), NULL campaign its own key.
+    source_variants / campaign_variants count the distinct exact spellings folded
+    into the key (a value above 1 is attribution the exact-text reports split off);
+    visits counts rows, count_visitors distinct non-NULL visitors, paid_visits rows
+    with a paid medium.
+    """
+    from paidtrail.functions import is_paid
+
+    keyed = sessions.select(tag_key("source").alias("source_key"), tag_key("campaign").alias("campaign_key"),
+                            "source", "campaign", "visitor_id", "medium")
+    return keyed.groupBy("source_key", "campaign_key").agg(
+        F.count_distinct("source").alias("source_variants"),
+        F.count_distinct("campaign").alias("campaign_variants"),
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("visitor_id").alias("count_visitors"),
+        F.count_if(is_paid("medium")).alias("paid_visits"))

@@ -530,3 +530,7 @@ def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = sinks.write_table(features, path)
     model = propensity.train_propensity(stored)
     return propensity.score(model, stored.where("label is null"))
+
+
+def normalised_source_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.normalised_source_traffic(_sessions(spark, tables_dir))
