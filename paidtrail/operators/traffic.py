@@ -13,7 +13,7 @@ The ``approx_*`` variants use HyperLogLog++ for dashboards over very large logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paidtrail.functions import day_of_month_text, iso_week, iso_weekday, weekday_label
@@ -187,7 +187,7 @@ def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFram
                           percent("leads_30d", "visitors").alias("rate_30d"))
 
 
-def tag_key(c) -> "F.Column":
+def tag_key(c) -> Column:
     """A UTM tag folded for comparison: surrounding spaces removed, lower case."""
     return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
 
