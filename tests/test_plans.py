@@ -16,6 +16,9 @@ LAZY_JOBS = [
     "visitors_by_weekday", "visitors_and_leads_by_day", "channel_overlap_visitors", "funnel_rates",
     "days_to_lead_percentile", "spend_by_channel_weekday", "feed_overlap_keys", "unmatched_spend",
     "any_touch_revenue", "cost_revenue_by_source", "leads_quality_report", "lost_leads",
+    "visit_sessionization", "linear_touch_attribution", "paid_touches_before_lead",
+    "landing_page_performance", "visitor_cohort_conversion", "attributed_revenue_as_of_day",
+    "normalised_source_traffic", "lead_level_last_paid_click",
 ]
 
 
