@@ -60,17 +60,31 @@ def calendar_date(c) -> Column:
     return F.to_date(_col(c))
 
 
+def elapsed(start, end) -> Column:
+    """Exact time from ``start`` to ``end`` as a day-time interval.
+
+    Zoneless timestamps are subtracted directly, so the result never depends on
+    the session time zone or its daylight-saving shifts.
+    """
+    return _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+
+
 def elapsed_days(start, end) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (24 h 40 min is 1 day)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    """Whole 24-hour periods from ``start`` to ``end`` (24 h 40 min is 1 day), as a long."""
+    return F.extract(F.lit("DAY"), elapsed(start, end)).cast("long")
+
+
+def duration(microseconds: int) -> Column:
+    """A day-time interval literal of the given length."""
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(microseconds).cast("decimal(18,6)") / 1_000_000)
 
 
 def descending_time_key(c) -> Column:
-    """A long that sorts ascending in the order of ``c`` descending.
+    """A key that sorts ascending in the order of ``c`` descending.
 
-    Used where a "latest first" choice is folded into a ``min`` aggregate.  A NULL
-    time maps to the smallest key, so it sorts first, like a descending SQL sort.
+    Used where a "latest first" choice is folded into a ``min`` aggregate: the
+    interval from ``c`` to a far-future instant, exact and independent of the
+    session time zone.  A NULL time sorts first, like a descending SQL sort.
     """
     far_future = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    key = F.timestamp_diff("MICROSECOND", _col(c).cast("timestamp_ntz"), far_future)
-    return F.coalesce(key, F.lit(-(2 ** 63)).cast("long"))
+    return F.struct(_col(c).isNotNull().alias("present"), elapsed(c, far_future).alias("until"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paidtrail.functions import is_paid, is_purchase
+from paidtrail.functions.calendar import duration, elapsed
 from paidtrail.operators.sequence import ordered_scan
 
 # The chain solver runs in Python workers; ship this module's code with the task
@@ -58,7 +59,7 @@ def visit_sessionization(sessions: DataFrame, gap: dt.timedelta = dt.timedelta(m
     with_prev = ordered_scan(instants, ["visitor_id"], ["visit_date"], lags={"_prev": "visit_date"})
     starts = with_prev.withColumn(
         "_new", F.when(F.col("_prev").isNull()
-                       | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("visit_date")) > gap_us), 1)
+                       | (elapsed("_prev", "visit_date") > duration(gap_us)), 1)
         .otherwise(0))
     numbered = ordered_scan(starts, ["visitor_id"], ["visit_date"], sums={"_session": F.col("_new")})
     return numbered.groupBy("visitor_id", "_session").agg(

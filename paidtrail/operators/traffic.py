@@ -173,11 +173,13 @@ def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFram
     firsts = sessions.where(F.col("visitor_id").isNotNull()) \
         .groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
     lead_times = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", "created_at")
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("created_at"))
+    from paidtrail.functions.calendar import duration, elapsed
+
+    lag = elapsed("_first", "created_at")
     day_us = 24 * 3600 * 1_000_000
     flags = firsts.join(lead_times, "visitor_id", "left").groupBy("visitor_id", "_first").agg(
-        F.max((lag_us >= 0) & (lag_us < 7 * day_us)).alias("_in7"),
-        F.max((lag_us >= 0) & (lag_us < 30 * day_us)).alias("_in30"))
+        F.max((lag >= duration(0)) & (lag < duration(7 * day_us))).alias("_in7"),
+        F.max((lag >= duration(0)) & (lag < duration(30 * day_us))).alias("_in30"))
     cohorts = flags.groupBy(week_monday("_first").alias("cohort_week")).agg(
         F.count(F.lit(1)).alias("visitors"),
         F.count_if(F.coalesce("_in7", F.lit(False))).alias("leads_7d"),
