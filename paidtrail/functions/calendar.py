@@ -8,6 +8,8 @@ abbreviates), so each bucket is spelled out here once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,8 +77,16 @@ def elapsed_days(start, end) -> Column:
 
 
 def duration(microseconds: int) -> Column:
-    """A day-time interval literal of the given length."""
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(microseconds).cast("decimal(18,6)") / 1_000_000)
+    """A day-time interval literal of the given length.
+
+    The length is split into days, hours, minutes and seconds first, so a
+    length of many days still fits the seconds field's ``decimal(18,6)``.
+    """
+    days, rest = divmod(microseconds, 86_400_000_000)
+    hours, rest = divmod(rest, 3_600_000_000)
+    minutes, rest = divmod(rest, 60_000_000)
+    seconds = F.lit(Decimal(rest) / Decimal(1_000_000)).cast("decimal(18,6)")
+    return F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes), seconds)
 
 
 def descending_time_key(c) -> Column:
