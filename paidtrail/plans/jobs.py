@@ -379,7 +379,8 @@ def publish_dashboard(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mar
     share one computation of the attribution.  The traffic reports read one stored
     reduction of the visit log (:func:`daily_visitor_channels`) instead of scanning
     the log once each; any-touch revenue still reads the visits, since it counts
-    every visit row.  Returns report name -> path.
+    every visit row.  The reports are independent jobs and are written a few at a
+    time.  Returns report name -> path.
     """
     daily = sinks.write_table(daily_visitor_channels(sessions), os.path.join(folder, "_daily_visitor_channels"))
     traffic_reports = {
@@ -389,11 +390,7 @@ def publish_dashboard(sessions: DataFrame, leads: DataFrame, ads: DataFrame, mar
     reports = _dashboard_tables(daily, leads, ads, mart)
     reports.update({name: report for name, report in _dashboard_tables(sessions, leads, ads, mart).items()
                     if name not in traffic_reports})
-    paths = {}
-    for name, report in reports.items():
-        paths[name] = os.path.join(folder, name)
-        report.write.mode("overwrite").parquet(paths[name])
-    return paths
+    return sinks.write_tables(reports, folder)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ replaces the previous version instead of appending duplicates.
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(frames: dict[str, DataFrame], folder: str, concurrent_jobs: int = 4) -> dict[str, str]:
+    """Write each frame as its own Parquet table under ``folder``; return name -> path.
+
+    The writes are independent Spark jobs.  Many are small (a report over a stored
+    reduction), and one at a time they would leave most executor slots idle, so up
+    to ``concurrent_jobs`` are submitted at once from driver threads and the task
+    scheduler runs their tasks side by side.  Any failed write is raised.
+    """
+    paths = {name: os.path.join(folder, name) for name in frames}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        for done in [pool.submit(write, name) for name in frames]:
+            done.result()
+    return paths
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a small, already ordered result as one CSV file in result order.
 

@@ -60,3 +60,13 @@ def test_output_folder_is_stable_across_sessions(spark):
         assert output_dir(spark) == output_dir(spark)
     finally:
         spark.conf.set("paidtrail.output.dir", configured)
+
+
+def test_write_tables_writes_every_frame_and_reports_failures(spark, tmp_path):
+    frames_by_name = {f"t{i}": spark.range(i * 10) for i in range(6)}
+    written = sinks.write_tables(frames_by_name, str(tmp_path / "tables"), concurrent_jobs=3)
+    assert list(written) == list(frames_by_name)
+    assert [spark.read.parquet(written[name]).count() for name in written] == [i * 10 for i in range(6)]
+    broken = {"ok": spark.range(3), "bad": spark.range(3).selectExpr("assert_true(id < 0) AS x")}
+    with pytest.raises(Exception):
+        sinks.write_tables(broken, str(tmp_path / "broken"))
