@@ -142,22 +142,33 @@ def landing_page_performance(sessions_full: DataFrame, leads: DataFrame) -> Data
     visit of the same visitor to the page.  A lead can count for several pages.
 
     Plan: visits collapse to one row per (page, visitor) holding the first visit
-    time (combined map-side), so the join to leads pairs a lead with each page its
-    visitor saw, never with each visit.
+    time (combined map-side), and the visitor's distinct leads are counted against
+    it without pairing pages with leads: page rows and lead rows of a visitor are
+    scanned newest first (a lead before a page at the same instant), and the running
+    number of leads at a page row is the number created at or after that page's
+    first visit.  The scan runs through :func:`ordered_scan`, so a visitor with a
+    large share of all visits or leads is spread over many tasks.
     """
-    from paidtrail.functions import is_paid
+    from paidtrail.functions import descending_time_key, is_paid
+    from paidtrail.operators.sequence import ordered_scan
 
-    per_visitor = sessions_full.where(F.col("visitor_id").isNotNull()) \
+    pages = sessions_full.where(F.col("visitor_id").isNotNull()) \
         .groupBy("landing_page", "visitor_id") \
-        .agg(F.min("visit_date").alias("_first_visit"), F.max(is_paid("medium")).alias("_paid"))
-    lead_rows = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id", "lead_id", "created_at")
-    pairs = per_visitor.join(lead_rows, "visitor_id", "left") \
-        .withColumn("_after", F.col("created_at") >= F.col("_first_visit"))
-    return pairs.groupBy("landing_page").agg(
-        F.count_distinct("visitor_id").alias("count_visitors"),
-        F.count_distinct(F.when(F.col("_paid"), F.col("visitor_id"))).alias("paid_visitors"),
-        F.count_distinct(F.when(F.col("_after"), F.col("visitor_id"))).alias("visitors_with_lead"),
-        F.count_distinct(F.when(F.col("_after"), F.col("lead_id"))).alias("leads_after"))
+        .agg(F.min("visit_date").alias("_at"), F.max(is_paid("medium")).alias("_paid")) \
+        .select("visitor_id", "_at", F.lit(1).alias("_kind"), "landing_page", "_paid")
+    lead_rows = leads.where(F.col("visitor_id").isNotNull()) \
+        .select("visitor_id", "lead_id", F.col("created_at").alias("_at")).distinct() \
+        .select("visitor_id", "_at", F.lit(0).alias("_kind"),
+                F.lit(None).cast("string").alias("landing_page"), F.lit(None).cast("boolean").alias("_paid"))
+    events = pages.unionByName(lead_rows).withColumn("_newest_first", descending_time_key("_at"))
+    scanned = ordered_scan(events, ["visitor_id"], ["_newest_first", "_kind"],
+                           sums={"_leads_since": (F.col("_kind") == 0).cast("long")})
+    page_rows = scanned.where(F.col("_kind") == 1)
+    return page_rows.groupBy("landing_page").agg(
+        F.count(F.lit(1)).alias("count_visitors"),
+        F.count(F.when(F.col("_paid"), True)).alias("paid_visitors"),
+        F.count(F.when(F.col("_leads_since") > 0, True)).alias("visitors_with_lead"),
+        F.coalesce(F.sum("_leads_since"), F.lit(0)).cast("long").alias("leads_after"))
 
 
 def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:
