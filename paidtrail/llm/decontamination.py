@@ -79,7 +79,7 @@ def hit_ranges(documents: DataFrame, items: DataFrame) -> DataFrame:
     confirmed = F.when(same, F.struct(start.alias("start"), (start + F.size("gram")).alias("end")))
     return found.select("row", "doc_id", F.size("words").alias("n_words"), confirmed.alias("hit"),
                         F.when(same, F.col("items")).alias("items")) \
-        .groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
                             F.collect_set("hit").alias("ranges"),
                             F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")) \
         .drop("row")
@@ -95,6 +95,24 @@ def covered_words(ranges: Column) -> Column:
     return merged["n"]
 
 
+def without_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``documents`` with the words inside benchmark windows cut out of ``text``.
+
+    In a text with a hit the separators after each kept word stay; all other texts are unchanged.
+    """
+    key = F.xxhash64("doc_id", "text")
+    hits = hit_ranges(documents.select(key.alias("doc_id"), "text"), items).where(F.size("ranges") > 0) \
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.first("ranges").alias("_ranges"))
+    # Each word together with the separators after it; separators before the first word stay.
+    parts = F.regexp_extract_all("text", F.lit(r"([0-9A-Za-z\x{80}-\x{10FFFF}]+" + _SEPARATORS[:-1] + "*)"), 1)
+    kept = F.filter(parts, lambda part, i: ~F.exists("_ranges", lambda r: (r["start"] <= i) & (i < r["end"])))
+    head = F.regexp_extract("text", "^" + _SEPARATORS[:-1] + "*", 0)
+    return documents.withColumn("_key", key).join(hits, "_key", "left") \
+        .withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text"))
+                    .otherwise(F.concat(head, F.array_join(kept, "")))) \
+        .drop("_key", "_ranges")
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document.
 
