@@ -58,7 +58,7 @@ class _Index:
         self.size, self.percent = size, percent
         #: Linked sets differ in at most this share of the sum of their sizes.
         self.differing = (100 - percent) / (100 + percent)
-        self.ratio = max(1.25, 100 / percent)
+        self.ratio = max(1.5, 100 / percent)
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,6 +188,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the lists that hold more than one set; rows come sorted by list."""
+    for rows in whole_groups(batches):
+        key = rows[0].to_numpy()
+        same = np.append(key[1:] == key[:-1], False)
+        same[1:] |= same[:-1]
+        yield from rows.filter(pa.array(same)).to_batches()
+
+
 def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` %.
 
@@ -202,8 +211,8 @@ def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     sets = described.where("n > 0").groupBy("set").agg(F.min_by(F.struct("key", "n", "lists", "sketch"), "key").alias("s")) \
         .select("set", "s.*")
     listed = sets.select(F.explode("lists").alias("list"), "set")
-    shared = listed.groupBy("list").count().where("count > 1").select("list")
-    lists = stored(listed.join(shared, "list").join(sets.select("set", "n", "sketch"), "set")
+    shared = listed.repartition("list").sortWithinPartitions("list").mapInArrow(_shared, "list bigint, set bigint")
+    lists = stored(shared.join(sets.select("set", "n", "sketch"), "set")
                    .select("list", "set", "n", "sketch"))
 
     def pairs(rows: DataFrame, between: bool) -> DataFrame:
