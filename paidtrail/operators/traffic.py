@@ -163,9 +163,13 @@ def landing_page_performance(sessions_full: DataFrame, leads: DataFrame) -> Data
     events = pages.unionByName(lead_rows).withColumn("_newest_first", descending_time_key("_at"))
     scanned = ordered_scan(events, ["visitor_id"], ["_newest_first", "_kind"],
                            sums={"_leads_since": (F.col("_kind") == 0).cast("long")})
-    page_rows = scanned.where(F.col("_kind") == 1)
-    return page_rows.groupBy("landing_page").agg(
-        F.count(F.lit(1)).alias("count_visitors"),
+    page_rows = scanned.where(F.col("_kind") == 1).select("landing_page", "_paid", "_leads_since", F.lit(1).alias("_visitor"))
+    # A page seen only without a visitor cookie still has its row.
+    unknown = sessions_full.where(F.col("visitor_id").isNull()).select("landing_page").distinct() \
+        .select("landing_page", F.lit(False).alias("_paid"), F.lit(0).cast("long").alias("_leads_since"),
+                F.lit(0).alias("_visitor"))
+    return page_rows.unionByName(unknown).groupBy("landing_page").agg(
+        F.sum("_visitor").cast("long").alias("count_visitors"),
         F.count(F.when(F.col("_paid"), True)).alias("paid_visitors"),
         F.count(F.when(F.col("_leads_since") > 0, True)).alias("visitors_with_lead"),
         F.coalesce(F.sum("_leads_since"), F.lit(0)).cast("long").alias("leads_after"))

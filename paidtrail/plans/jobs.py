@@ -48,7 +48,9 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     Keyed by the input folder so that runs over different inputs never replace
     each other's outputs, and by job so that one job never replaces another's.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(files.makeQualified(folder).toString().encode("utf-8")).hexdigest()[:12]
     return os.path.join(output_dir(spark), tag, job)
 
 

@@ -1,6 +1,6 @@
 -- Visitors and later leads per landing page.
 with v as (
-    select landing_page, visitor_id, visit_date, medium from sessions where visitor_id is not null
+    select landing_page, visitor_id, visit_date, medium from sessions
 ), l as (
     select distinct lead_id, visitor_id, created_at from leads where visitor_id is not null
 ), after as (

@@ -100,15 +100,15 @@ def apply_attribution_batch(store: SnapshotStore, batch_id: int, visits: DataFra
 def attribution_mart_incremental_refresh(spark: SparkSession, sessions: DataFrame, leads: DataFrame,
                                          batch_key_visits, batch_key_leads, root: str) -> DataFrame:
     """Deliver the inputs in batches (one per value of the batch keys, ascending) and
-    merge each into the stored mart; batches already committed are skipped on a
-    rerun.  Returns the stored mart after the last batch."""
+    merge each into the stored mart.  Merging a row again changes nothing, so every run
+    takes in all rows, late ones in old batches included.  Returns the stored mart."""
     store = SnapshotStore(spark, root)
     keyed_v = sessions.withColumn("_batch", batch_key_visits)
     keyed_l = leads.withColumn("_batch", batch_key_leads)
     keys = sorted(r[0] for r in keyed_v.select("_batch").unionByName(keyed_l.select("_batch"))
                   .distinct().collect())
-    for number, key in enumerate(keys):
-        apply_attribution_batch(store, number,
+    for key in keys:
+        apply_attribution_batch(store, store.next_version(),
                                 keyed_v.where(F.col("_batch").eqNullSafe(key)).drop("_batch"),
                                 keyed_l.where(F.col("_batch").eqNullSafe(key)).drop("_batch"))
     return _or(store.read("mart"), incremental.empty_mart(spark))
@@ -193,18 +193,18 @@ SPEND_STORE_COLUMNS = ["feed", "ad_id", "campaign_id", "utm_source", "utm_medium
                        "campaign_date", "daily_spent"]
 
 
-def merge_spend_delivery(spark: SparkSession, root: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
+def merge_spend_delivery(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
     """Upsert one delivery of spend rows (with a ``feed`` column) into the stored
     spend table, keyed on (feed, ad_id, campaign_date).
 
     Copies of a key are equal in all columns, so one is kept; a redelivered key
-    replaces the stored row with an equal one.  Returns the stored table."""
+    replaces the stored row with an equal one, so deliveries may overlap, repeat and
+    come in any order.  Returns the stored table."""
     store = SnapshotStore(spark, root)
     rows = delivery.select(*SPEND_STORE_COLUMNS).dropDuplicates(["feed", "ad_id", "campaign_date"])
-    if not store.is_committed(delivery_id):
-        current = store.read("spend")
-        merged = rows if current is None else upsert(current, rows, ["feed", "ad_id", "campaign_date"])
-        store.commit(delivery_id, {"spend": merged})
+    current = store.read("spend")
+    merged = rows if current is None else upsert(current, rows, ["feed", "ad_id", "campaign_date"])
+    store.commit(store.next_version(), {"spend": merged})
     return store.read("spend")
 
 
@@ -212,8 +212,8 @@ def spend_feed_merge(spark: SparkSession, feeds: dict[str, DataFrame], root: str
     """Deliver each feed (full ad schema) as one batch into the stored spend table."""
     store = SnapshotStore(spark, root)
     table = None
-    for number, (feed, df) in enumerate(feeds.items()):
-        table = merge_spend_delivery(spark, root, df.select(F.lit(feed).alias("feed"), "*"), number)
+    for feed, df in feeds.items():
+        table = merge_spend_delivery(spark, root, df.select(F.lit(feed).alias("feed"), "*"))
     return table if table is not None else store.read("spend")
 
 

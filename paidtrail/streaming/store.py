@@ -39,6 +39,11 @@ class SnapshotStore:
         done = self.versions()
         return done[-1] if done else None
 
+    def next_version(self) -> int:
+        """The number after the last committed batch, for batches without one of their own."""
+        last = self.last()
+        return 0 if last is None else last + 1
+
     def is_committed(self, version: int) -> bool:
         return self._fs.exists(self._marker(version))
 

@@ -31,6 +31,7 @@ def _rows():
                ("a", _at(90), None, "yandex", "cpc", "c2", None),
                ("b", _at(60), "/p2", "google", "organic", None, None),
                (None, _at(70), "/p1", "vk", "cpc", "c1", None),
+               (None, _at(71), "/no-cookie", "vk", "cpc", "c1", None),
                ("c", _at(10), "/p9", "vk", None, "c1", None)]
     leads += [("La", "a", _at(90), 5, None, 1, None),  # same instant as the NULL page's first visit
               ("Lb", "b", _at(30), 7, None, 1, None),  # before b's only visit
@@ -39,15 +40,16 @@ def _rows():
 
 
 def _brute(visits, leads):
-    first, paid = {}, defaultdict(bool)
+    first, paid, pages = {}, defaultdict(bool), set()
     for visitor, at, page, _source, medium, _campaign, _content in visits:
+        pages.add(page)
         if visitor is None:
             continue
         key = (page, visitor)
         first[key] = min(first.get(key, at), at)
         paid[key] |= medium is not None and medium != "organic"
     lead_set = {(v, lid, at) for lid, v, at, *_ in leads if v is not None}
-    out = defaultdict(lambda: [0, 0, 0, 0])
+    out = {page: [0, 0, 0, 0] for page in pages}
     for (page, visitor), at in first.items():
         after = {lid for v, lid, t in lead_set if v == visitor and t >= at}
         row = out[page]

@@ -112,5 +112,23 @@ def test_spend_merge_is_idempotent(spark, odd_tables, tmp_path):
     rows = spark_rows(table)
     keys = {(r[0], r[1], r[6]) for r in rows}
     assert len(keys) == len(rows)
-    again = stream_jobs.merge_spend_delivery(spark, root, feeds["vk_ads"].select(F.lit("vk_ads").alias("feed"), "*"), 7)
+    again = stream_jobs.merge_spend_delivery(spark, root, feeds["vk_ads"].select(F.lit("vk_ads").alias("feed"), "*"))
     assert_same(spark_rows(again), rows, label="redelivery")
+
+
+def test_stores_take_in_grown_and_late_inputs(spark, odd_tables, tmp_path):
+    """Each job runs on part of the tables, then on all of them, rows for old months included."""
+    from paidtrail.plans import jobs
+
+    tables = str(tmp_path / "tables")
+    for part in ("hash(*) % 3 > 0", "true"):
+        for name in ("sessions", "leads", "vk_ads", "ya_ads"):
+            spark.read.parquet(f"{odd_tables}/{name}.parquet").where(part).write.mode("overwrite") \
+                .parquet(f"{tables}/{name}.parquet")
+        spark.catalog.clearCache()
+        merged = spark_rows(jobs.spend_feed_merge(spark, tables))
+        ads = {(feed, r.ad_id, r.campaign_date) for feed in ("vk_ads", "ya_ads")
+               for r in spark.read.parquet(f"{tables}/{feed}.parquet").collect()}
+        assert len(merged) == len(ads) and {(r[0], r[1], r[6]) for r in merged} == ads
+        assert_same(spark_rows(jobs.attribution_mart_incremental_refresh(spark, tables)),
+                    spark_rows(jobs.last_paid_click(spark, tables)), label="mart")
