@@ -208,8 +208,9 @@ def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     id_type = dict(documents.dtypes)["doc_id"]
     described = stored(documents.select("doc_id", key.alias("key"), "text").mapInArrow(
         index.describe, f"doc_id {id_type}, key bigint, n bigint, set bigint, lists array<bigint>, sketch binary"))
-    sets = described.where("n > 0").groupBy("set").agg(F.min_by(F.struct("key", "n", "lists", "sketch"), "key").alias("s")) \
-        .select("set", "s.*")
+    # Rows of one set agree in all but the key, so each step can leave out what it does not read.
+    sets = described.where("n > 0").groupBy("set").agg(
+        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "lists", "sketch")])
     listed = sets.select(F.explode("lists").alias("list"), "set")
     shared = listed.repartition("list").sortWithinPartitions("list").mapInArrow(_shared, "list bigint, set bigint")
     lists = stored(shared.join(sets.select("set", "n", "sketch"), "set")
