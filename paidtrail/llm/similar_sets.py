@@ -2,11 +2,12 @@
 
 Texts with the same set are one set from the start.  For the rest:
 
-1. **Index lists.**  The codes of a set, in order, are cut into so many segments by position that
-   two linked sets must agree on at least two whole segments.  A segment's content is the key of an
-   index list; unlike a single n-gram, a key is hardly ever shared by unlike sets, however
-   common its n-grams are.  Sets with two or more empty segments are also listed under each
-   pair of those, so no link depends on an empty segment.
+1. **Index lists.**  The codes of a set, in order, are cut into segments by position.  A set with
+   more filled segments than linked sets have differing n-grams must agree with each of
+   them on a whole segment.  A segment's content is the key of an index list; unlike a single n-gram,
+   a key is hardly ever shared by unlike sets, however common its n-grams are.  The few
+   sets with too many empty segments are also listed under their lowest n-grams, of which two
+   linked sets share at least one.  Lists that hold the same sets count as one list.
 2. **Block skipping.**  A list is sorted by set size.  For each set only the block whose sizes can
    reach the threshold is looked at, and within it only sets whose parity sketches
    (a lower bound of the number of differing n-grams) allow a link.
@@ -60,37 +61,49 @@ class _Index:
         self.differing = (100 - percent) / (100 + percent)
         self.ratio = max(1.5, 100 / percent)
 
+    def _described(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """First row, (text, n-gram) pairs, set sizes and set codes of each slice."""
+        for row, data, offsets in W.slices(texts):
+            text, codes = _sets(W.words(data, offsets, fold=True), self.size)
+            sizes = np.bincount(text, minlength=len(offsets) - 1)
+            total = np.zeros(len(codes) + 1, dtype=np.uint64)
+            np.cumsum(W.mix(codes + np.uint64(1)), out=total[1:])
+            upto = np.append(0, np.cumsum(sizes))
+            yield row, text, codes, sizes, W.mix(total[upto[1:]] - total[upto[:-1]] + sizes.astype(np.uint64))
+
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in W.slices(batch.column(2)):
-                text, codes = _sets(W.words(data, offsets, fold=True), self.size)
-                n = len(offsets) - 1
-                sizes = np.bincount(text, minlength=n)
-                total = np.zeros(len(codes) + 1, dtype=np.uint64)
-                np.cumsum(W.mix(codes + np.uint64(1)), out=total[1:])
-                upto = np.append(0, np.cumsum(sizes))
-                whole = W.mix(total[upto[1:]] - total[upto[:-1]] + sizes.astype(np.uint64))
+            for row, text, codes, sizes, sets in self._described(batch.column(2)):
+                n = len(sizes)
                 parity = np.bincount(text * _SKETCH_BITS + (codes % np.uint64(_SKETCH_BITS)).astype(np.int64),
                                      minlength=n * _SKETCH_BITS) & 1
                 sketch = np.packbits(parity.astype(np.uint8).reshape(n, -1), axis=1)
-                owner, keys = self._keys(text, codes, sizes)
-                lists = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
                 yield pa.record_batch([
                     batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(sizes),
-                    pa.array(whole.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(lists), pa.array(keys.view(np.int64))),
-                    pa.array([s.tobytes() for s in sketch], pa.binary()),
-                ], names=["doc_id", "key", "n", "set", "lists", "sketch"])
+                    pa.array(sets.view(np.int64)), pa.array([s.tobytes() for s in sketch], pa.binary()),
+                ], names=["doc_id", "key", "n", "set", "sketch"])
+
+    def list_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index lists of each set, once for all copies that a task reads."""
+        seen = _Seen()
+        for batch in batches:
+            for _, text, codes, sizes, sets in self._described(batch.column(0)):
+                new = seen.new(sets)
+                mine = new[text]
+                owner, keys = self._keys(text[mine], codes[mine], np.where(new, sizes, 0))
+                yield pa.record_batch([keys.view(np.int64), sets[owner].view(np.int64)], names=["list", "set"])
 
     def _keys(self, text: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of each text in the size band of its set and, where links reach it, in the next one."""
         band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(self.ratio)).astype(np.int64)
-        owners, keys = [], []
+        rank = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for up in (0, 1):
             top = np.ceil(self.ratio ** (band + up + 1))
             reaches = (sizes > 0) & (up == 0 or sizes * 100 >= np.floor(self.ratio ** (band + 1)) * self.percent)
             allowed = np.floor(2 * self.differing * top).astype(np.int64)
-            segments = np.where(reaches & (allowed > 0), allowed + 2, 0)
+            # A fifth more segments than needed, as some stay empty.
+            segments = np.where(reaches & (allowed > 0), allowed * 6 // 5 + 3, 0)
             used = segments[text] > 0
             owner, code = text[used], codes[used]
             if not len(owner):
@@ -100,20 +113,15 @@ class _Index:
             new[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
             at = np.flatnonzero(new)
             content = np.add.reduceat(W.mix(code + np.uint64(2)), at)
-            of, part = owner[at], part[at]
-            label = ((band[of] + up) << 32 | part).astype(np.uint64)
+            of = owner[at]
+            label = ((band[of] + up) << 32 | part[at]).astype(np.uint64)
             owners.append(of)
             keys.append(W.mix(content + W.mix(label + np.uint64(1))))
-            filled = np.bincount(of, minlength=len(sizes))
-            for i in np.flatnonzero(segments - filled >= 2):
-                empty = np.setdiff1d(np.arange(segments[i]), part[of == i])
-                a, b = np.triu_indices(len(empty), 1)
-                pair = (empty[a] << 20 | empty[b]).astype(np.uint64) + (np.uint64(band[i] + up) << np.uint64(48))
-                owners.append(np.full(len(pair), i))
-                keys.append(W.mix(W.mix(pair) + np.uint64(3)))
-        owner = np.concatenate(owners or [np.zeros(0, np.int64)])
-        order = np.argsort(owner, kind="stable")
-        return owner[order], np.concatenate(keys or [np.zeros(0, np.uint64)])[order]
+            sparse = (segments > 0) & (np.bincount(of, minlength=len(sizes)) <= allowed)
+            low = sparse[text] & (rank <= sizes[text] - -(-sizes[text] * self.percent // 100))
+            owners.append(text[low])
+            keys.append(W.mix(codes[low] + np.uint64(3)))
+        return np.concatenate(owners), np.concatenate(keys)
 
     def pairs(self, between: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """Candidate pairs of lists that arrive sorted by key: enough to connect each list's
@@ -136,33 +144,37 @@ class _Index:
                     yield pa.record_batch([both[:, 0].copy(), both[:, 1].copy()], names=["a", "b"])
         return find
 
-    def _in_list(self, n: np.ndarray, sketch: np.ndarray, group: np.ndarray | None) -> tuple[list, list]:
+    def _in_list(self, n: np.ndarray, sketch: np.ndarray, group: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        least, most = -(-n * self.percent // 100), n * 100 // self.percent
         a, b = [], []
         if group is not None:
-            for i in range(len(n) - 1):
-                near = self._close(i, np.arange(i + 1, np.searchsorted(n, n[i] * 100 // self.percent, side="right")), n, sketch)
-                near = near[group[near] != group[i]]
-                a += [i] * len(near)
-                b += near.tolist()
-            return a, b
-        waiting = np.ones(len(n), dtype=bool)
-        for seed in range(len(n)):
-            reached = [seed] if waiting[seed] else []
-            waiting[seed] = False
-            while reached:
-                i = reached.pop()
-                block = slice(np.searchsorted(n, -(-n[i] * self.percent // 100)),
-                              np.searchsorted(n, n[i] * 100 // self.percent, side="right"))
-                near = self._close(i, np.flatnonzero(waiting[block]) + block.start, n, sketch)
-                waiting[near] = False
-                reached += near.tolist()
-                a += [i] * len(near)
-                b += near.tolist()
-        return a, b
+            names, number, members = np.unique(group, return_inverse=True, return_counts=True)
+            largest = number == members.argmax()
+            for i in np.flatnonzero(~largest):
+                block = np.arange(np.searchsorted(n, least[i]), np.searchsorted(n, most[i], side="right"))
+                others = block[(number[block] != number[i]) & (largest[block] | (block > i))]
+                near = others[self._close(i, others, n, sketch)]
+                a.append(np.full(len(near), i))
+                b.append(near)
+        else:
+            waiting = np.arange(len(n))
+            while len(waiting):
+                reached, waiting = [waiting[0]], waiting[1:]
+                while reached and len(waiting):
+                    i = reached.pop()
+                    block = slice(np.searchsorted(n[waiting], least[i]), np.searchsorted(n[waiting], most[i], side="right"))
+                    close = np.zeros(len(waiting), dtype=bool)
+                    close[block] = self._close(i, waiting[block], n, sketch)
+                    near, waiting = waiting[close], waiting[~close]
+                    reached += near.tolist()
+                    a.append(np.full(len(near), i))
+                    b.append(near)
+        none = [np.zeros(0, np.int64)]
+        return np.concatenate(a or none), np.concatenate(b or none)
 
     def _close(self, i: int, others: np.ndarray, n: np.ndarray, sketch: np.ndarray) -> np.ndarray:
         apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(1, dtype=np.int64)
-        return others[apart * (100 + self.percent) <= (n[others] + n[i]) * (100 - self.percent)]
+        return apart * (100 + self.percent) <= (n[others] + n[i]) * (100 - self.percent)
 
     def ngrams(self, texts: pa.Array) -> pa.Array:
         codes, sizes = [], []
@@ -188,13 +200,37 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
+class _Seen:
+    """Codes that a task has met; beyond ``most`` of them it starts afresh."""
+
+    def __init__(self, most: int = 500_000):
+        self.most, self.codes = most, set()
+
+    def new(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each code is met for the first time."""
+        if len(self.codes) > self.most:
+            self.codes.clear()
+        found = np.zeros(len(codes), dtype=bool)
+        once, first = np.unique(codes, return_index=True)
+        found[first] = [code not in self.codes for code in once.tolist()]
+        self.codes.update(once.tolist())
+        return found
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of the lists that hold more than one set; rows come sorted by list."""
+    """Lists of more than one set, named for the sets they hold; rows come sorted by list and set."""
+    seen = _Seen()
     for rows in whole_groups(batches):
-        key = rows[0].to_numpy()
-        same = np.append(key[1:] == key[:-1], False)
-        same[1:] |= same[:-1]
-        yield from rows.filter(pa.array(same)).to_batches()
+        key, sets = rows[0].to_numpy(), rows[1].to_numpy()
+        new = np.append(True, (key[1:] != key[:-1]) | (sets[1:] != sets[:-1]))
+        key, sets = key[new], sets[new]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        length = np.diff(np.append(first, len(key)))
+        name = np.add.reduceat(W.mix(sets.view(np.uint64)), first)
+        wanted = length > 1
+        wanted[wanted] = seen.new(name[wanted])
+        of_row = np.repeat(wanted, length)
+        yield pa.record_batch([np.repeat(name, length)[of_row].view(np.int64), sets[of_row]], names=["list", "set"])
 
 
 def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -207,13 +243,13 @@ def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     key: Column = F.xxhash64("doc_id", "text")
     id_type = dict(documents.dtypes)["doc_id"]
     described = stored(documents.select("doc_id", key.alias("key"), "text").mapInArrow(
-        index.describe, f"doc_id {id_type}, key bigint, n bigint, set bigint, lists array<bigint>, sketch binary"))
+        index.describe, f"doc_id {id_type}, key bigint, n bigint, set bigint, sketch binary"))
     # Rows of one set agree in all but the key, so each step can leave out what it does not read.
     sets = described.where("n > 0").groupBy("set").agg(
-        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "lists", "sketch")])
-    listed = sets.select(F.explode("lists").alias("list"), "set")
-    shared = listed.repartition("list").sortWithinPartitions("list").mapInArrow(_shared, "list bigint, set bigint")
-    lists = stored(shared.join(sets.select("set", "n", "sketch"), "set")
+        F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "sketch")])
+    shared = documents.select("text").mapInArrow(index.list_sets, "list bigint, set bigint") \
+        .repartition("list").sortWithinPartitions("list", "set").mapInArrow(_shared, "list bigint, set bigint")
+    lists = stored(shared.distinct().join(sets.select("set", "n", "sketch"), "set")
                    .select("list", "set", "n", "sketch"))
 
     def pairs(rows: DataFrame, between: bool) -> DataFrame:
