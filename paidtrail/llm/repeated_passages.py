@@ -4,12 +4,14 @@ A window is ``WINDOW`` consecutive words of one text.  Every word inside a windo
 starts anywhere else is removed.  Windows overlap almost fully, so they do not travel
 one by one:
 
-1. The minimiser of a window is the smallest code among its runs of five words.  Consecutive
-   windows with the same minimiser travel as one string of text to the minimiser's bucket.
-   Equal windows have equal minimisers, so they always meet.
-2. Each bucket cuts its strings into windows again, sorts them and counts equal ones.  A
+1. The minimiser of a window is the smallest code among its runs of five words.  Equal windows
+   have equal minimisers, so a window whose minimiser stands at one place only is not repeated.
+   The minimisers are counted first, and most text never has to travel.
+2. Of the rest, consecutive windows with the same minimiser travel as one string of text to the
+   minimiser's bucket.
+3. Each bucket cuts its strings into windows again, sorts them and counts equal ones.  A
    string that several texts of a slice share is sent once, with its number.
-3. The repeated ranges go back by the string's code, which each text knows for its own runs.
+4. The repeated ranges go back by the string's code, which each text knows for its own runs.
 
 A null text has no words.  Equal rows repeat each other's windows and get the same result.
 """
@@ -53,19 +55,45 @@ def _runs(found: W.Words) -> tuple[np.ndarray, ...]:
     return least[new], W.run_codes(found.codes, first, end), first, end
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct runs of each slice: minimiser, code, text and how often."""
+def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Minimiser of each run, and at how many places of the run it stands."""
     for batch in batches:
-        for _, data, offsets in W.slices(batch.column(0)):
+        keys = batch.column(0).to_numpy()
+        for row, data, offsets in W.slices(batch.column(1)):
             found = W.words(data, offsets)
-            bucket, run, first, end = _runs(found)
-            if not len(run):
+            bucket, _, first, end = _runs(found)
+            if not len(bucket):
                 continue
+            codes = np.zeros(len(found.codes), dtype=np.uint64)
+            short, place = found.windows(MINIMISER)
+            codes[place] = short
+            length = end - first - MINIMISER + 1
+            begin = np.cumsum(length) - length
+            same = codes[np.arange(length.sum()) + np.repeat(first - begin, length)] == np.repeat(bucket, length)
+            yield pa.record_batch([keys[row + found.text_of_word()[first]], bucket.view(np.int64),
+                                   np.add.reduceat(same, begin, dtype=np.int64)], names=["key", "bucket", "n"])
+
+
+def _common_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Words of each slice, its first row, and those runs whose minimiser stands at several places."""
+    common = np.unique(batch.column("_buckets").flatten().to_numpy()).view(np.uint64)
+    for row, data, offsets in W.slices(batch.column("text")):
+        found = W.words(data, offsets)
+        runs = _runs(found)
+        wanted = np.isin(runs[0], common)
+        if wanted.any():
+            yield row, found, *(column[wanted] for column in runs)
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct runs of each slice: minimiser, code, text and how often."""
+    for batch in batches:
+        for _, found, bucket, run, first, end in _common_runs(batch):
             run, once, n = np.unique(run, return_index=True, return_counts=True)
             begin, length = found.starts[first[once]], found.ends[end[once] - 1] - found.starts[first[once]]
             upto = np.zeros(len(run) + 1, dtype=np.int32)
             np.cumsum(length, out=upto[1:])
-            taken = data[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], length)]
+            taken = found.data[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], length)]
             text = pa.StringArray.from_buffers(len(run), pa.py_buffer(upto), pa.py_buffer(taken))
             yield pa.record_batch([bucket[once].view(np.int64), run.view(np.int64), text, n],
                                   names=["bucket", "run", "text", "n"])
@@ -116,10 +144,8 @@ def _count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
 
 def _own_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column(0).to_numpy()
-        for row, data, offsets in W.slices(batch.column(1)):
-            found = W.words(data, offsets)
-            _, run, first, _ = _runs(found)
+        keys = batch.column("_key").to_numpy()
+        for row, found, _, run, first, _ in _common_runs(batch):
             text = found.text_of_word()[first]
             yield pa.record_batch([keys[row + text], run.view(np.int64), first - found.first[text]],
                                   names=["key", "run", "first"])
@@ -156,15 +182,22 @@ def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with a column ``cut``: n_words, n_removed, joined (the kept words with one
     space between) and text (what is left, its white space unchanged)."""
-    texts = documents.select("text").where(F.col("text").isNotNull())
-    repeats = texts.mapInArrow(_strings, "bucket bigint, run bigint, text string, n bigint") \
+    minimisers = documents.select(_row_key().alias("key"), "text") \
+        .mapInArrow(_minimisers, "key bigint, bucket bigint, n bigint")
+    common = minimisers.groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
+    buckets = minimisers.select("key", "bucket").join(common, "bucket") \
+        .groupBy(F.col("key").alias("_key")).agg(F.collect_set("bucket").alias("_buckets"))
+    # Both joins read the same columns of the documents, so Spark shuffles those once.
+    keyed = documents.withColumn("_key", _row_key())
+    suspected = keyed.join(buckets, "_key")
+    repeats = suspected.mapInArrow(_strings, "bucket bigint, run bigint, text string, n bigint") \
         .repartition("bucket").sortWithinPartitions("bucket") \
         .mapInArrow(_repeats, "run bigint, start bigint, end bigint").distinct()
-    own = documents.select(_row_key().alias("key"), "text").mapInArrow(_own_runs, "key bigint, run bigint, first bigint")
+    own = suspected.mapInArrow(_own_runs, "key bigint, run bigint, first bigint")
     ranges = own.join(repeats, "run").groupBy(F.col("key").alias("_key")).agg(
         F.collect_set(F.struct((F.col("first") + F.col("start")).alias("start"),
                                (F.col("first") + F.col("end")).alias("end"))).alias("_ranges"))
-    joined = documents.withColumn("_key", _row_key()).join(ranges, "_key", "left")
+    joined = keyed.join(ranges, "_key", "left")
     cut = F.arrow_udf(_cut, "n_words bigint, n_removed bigint, joined string, text string")
     return joined.withColumn("cut", cut(F.col("text"), F.col("_ranges.start"), F.col("_ranges.end"))) \
         .drop("_key", "_ranges")
