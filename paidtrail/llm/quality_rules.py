@@ -160,9 +160,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality").where("quality is not null")
-    statistics = text_statistics(documents)
-    rules = learn(statistics.join(labels, "doc_id"))
+    labelled = documents.join(labels, "doc_id", "left_semi")
+    rules = learn(text_statistics(labelled).join(labels, "doc_id"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return statistics.withColumn("rule", verdict(rules)).select(
+    return text_statistics(documents).withColumn("rule", verdict(rules)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("rule") == 0)).alias("kept"), "rule")
