@@ -44,6 +44,12 @@ def paid_visits(sessions: DataFrame, organic: str = ORGANIC_MEDIUM) -> DataFrame
     return sessions.where(is_paid("medium", organic))
 
 
+def visits_with_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Visits of visitors that left a lead: a small part of the log, and all that
+    lead-by-lead reports need to put in order."""
+    return sessions.join(leads.select("visitor_id"), "visitor_id", "left_semi")
+
+
 def pick_visit_per_visitor(visits: DataFrame, latest: bool = True) -> DataFrame:
     """One visit per visitor_id: the latest (or earliest) by ``visit_date``.
 
@@ -148,8 +154,8 @@ def lead_level_last_paid_click(sessions: DataFrame, leads: DataFrame, organic: s
     """
     lead_rows = leads.dropDuplicates(["lead_id"]).select(
         "lead_id", "visitor_id", "created_at", "amount", "status_id")
-    paid = paid_visits(sessions, organic)
-    per_instant = paid.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id", "visit_date").agg(
+    paid = visits_with_leads(paid_visits(sessions, organic), leads)
+    per_instant = paid.groupBy("visitor_id", "visit_date").agg(
         F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(null_last_key("source", "medium", "campaign"))],
                        F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
                        F.col("campaign").alias("utm_campaign"))).alias("_v"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from paidtrail.functions import is_paid, is_purchase
 from paidtrail.functions.calendar import duration, elapsed
+from paidtrail.operators.attribution import visits_with_leads
 from paidtrail.operators.sequence import ordered_scan
 
 # The chain solver runs in Python workers; ship this module's code with the task
@@ -82,7 +83,7 @@ def paid_touches_before_lead(sessions_full: DataFrame, leads: DataFrame) -> Data
     timeline per visitor; running counts, minimum and maximum give every lead its
     totals at its creation time.
     """
-    touches = sessions_full.where(is_paid("medium") & F.col("visitor_id").isNotNull()).distinct()
+    touches = visits_with_leads(sessions_full.where(is_paid("medium")), leads).distinct()
     touch_events = touches.select(
         "visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
         F.lit(1).alias("_w"), F.lit(0).alias("_w_src"), F.col("visit_date").alias("_vt"),
@@ -118,7 +119,7 @@ def linear_touch_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame
     to each lead's creation; m is the sum of those counts over the lead's
     campaigns.
     """
-    touches = sessions.where(is_paid("medium") & F.col("visitor_id").isNotNull()) \
+    touches = visits_with_leads(sessions.where(is_paid("medium")), leads) \
         .select("visitor_id", "visit_date", *_utm_from_visit()).distinct()
     utm = ["utm_source", "utm_medium", "utm_campaign"]
     per_campaign = touches.select("visitor_id", *utm).distinct()
