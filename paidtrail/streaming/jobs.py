@@ -157,7 +157,10 @@ def _keyed_aggregate_stream(spark: SparkSession, aggregated: DataFrame, keys: li
         if store.is_committed(batch_id):
             return
         current = _or(store.read("table"), empty)
+        # The upsert reads the batch twice; unpersisted, each read would run the stateful stages again.
+        batch.persist()
         store.commit(batch_id, {"table": upsert(current, batch, keys)})
+        batch.unpersist()
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(each_batch), os.path.join(root, "checkpoint"))
     return _or(store.read("table"), empty)
