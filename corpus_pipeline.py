@@ -15,9 +15,12 @@ from paidtrail.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model scores 0.5 or more."""
+    """Leave out documents that the toxicity model scores 0.5 or more.
+
+    Without labelled documents there is nothing to judge by, and all stay.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.where(model.score(F.col("text")) < 0.5)
+    return docs.where(model.score(F.col("text")) < 0.5) if model.learned else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

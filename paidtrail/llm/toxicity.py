@@ -39,6 +39,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def learned(self) -> bool:
+        """False for a model without labelled rows, whose scores say nothing."""
+        return len(self.places) > 0 or self.bias != 0
+
     def score(self, text: Column) -> Column:
         """Probability that ``text`` is toxic, 0 to 1."""
         return F.arrow_udf(self._scores, "double")(text)
