@@ -1,25 +1,26 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
-A token's probability is split in two: the class of the token given the two classes
-before it, and the token within its class.  The frequent words are classes of their own;
-all others share a few classes by their last letters, within which a word's probability
-follows from its count in the corpus.
-
-* Word counts and the counts of class triples come from all training texts.
-* The class model multiplies a context vector (a sum of one learned vector for each of the two
-  classes before) with a vector of each class.  It is trained in numpy by noise-contrastive
-  estimation on the triple counts, and normalised exactly afterwards: one batched matrix
-  product gives the log-probabilities of all classes after all contexts.
-* Words frequent enough to be one of at most ``FREQUENT`` are looked up in a table sent to
-  the tasks.  The others are joined with the word counts, as their number has no bound.
+Every word that the corpus holds ``LEAST_COUNT`` times has vectors of its own, so what the model
+knows of words and their contexts grows with the corpus.  The rare rest shares a few
+classes by their last letters, within which a word's probability follows from its count.
+
+* Own words and classes, the model's units, are dealt to groups by frequency.  A unit's probability
+  is that of its group after the two units before it, times that of the unit within the group.
+  Both are normalised exactly, at the cost of about the square root of all units.
+* The context vector is a sum of one learned vector for each of the two units before.  It is
+  multiplied with a vector of each group and of each unit.
+* All training texts are read for learning by noise-contrastive estimation.  Each core learns from its
+  part of the texts, and the vectors are averaged after each of ``ROUNDS`` parts of the corpus.
+* Rare words are joined with the word counts, as their number has no bound.
 
 A null text counts as empty: its only token is the end.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,16 @@ from paidtrail.llm import words as W
 from paidtrail.llm.storage import stored
 from paidtrail.llm.toxicity import held_out
 
-#: No more words than this can each make up one part in ``FREQUENT`` of all tokens.
-FREQUENT = 1 << 19
-#: Frequent words with a class of their own, the end included, and classes of other words.
-OWN, SHARED = 96, 31
-CLASSES = OWN + SHARED + 1
-_START = CLASSES - 1
+#: Words found this often have vectors of their own; all others share ``SHARED`` classes.
+LEAST_COUNT, SHARED = 50, 31
 END = np.uint64(0xE4D)
-DIMENSIONS, NOISE, STEPS, BATCH = 24, 10, 2000, 2048
+DIMENSIONS, NOISE, BATCH, RATE = 24, 4, 4096, 0.1
+_LOG_NOISE = np.float32(np.log(NOISE))
+#: Parts of the corpus after which vectors are averaged, and tokens to learn from at least: a
+#: smaller corpus is gone through several times.
+ROUNDS, LEAST_LEARNED = 2, 2_000_000
+#: Vectors that travel in one row, and tokens scored at once.
+_BLOCK, _ROWS = 4096, 1024
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -45,9 +48,9 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
     for row, data, offsets in W.slices(texts):
         found = W.words(data, offsets, fold=True)
         tail = W.FOLDED[data[found.ends - 1]] * np.uint64(3) + W.FOLDED[data[np.maximum(found.ends - 2, found.starts)]]
-        shared = OWN + (W.mix(tail) % np.uint64(SHARED)).astype(np.int64)
+        shared = (W.mix(tail) % np.uint64(SHARED)).astype(np.int64)
         at, text = found.first[1:], found.text_of_word()
-        yield (row, np.insert(found.codes, at, END), np.insert(shared, at, OWN),
+        yield (row, np.insert(found.codes, at, END), np.insert(shared, at, 0),
                np.insert(text, at, np.arange(len(at))))
 
 
@@ -61,54 +64,144 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["code", "shared", "n"])
 
 
+class Units:
+    """Vectors of the units, of the groups they are dealt to, and of the contexts.
+
+    ``vectors`` holds the output vectors of all units and groups, then what each unit adds to the
+    context one token later, then two tokens later.  The last column is the bias.
+    """
+
+    def __init__(self, counts: np.ndarray) -> None:
+        """``counts`` of the units, falling."""
+        self.size = size = len(counts)
+        share = np.cumsum(np.sqrt(counts + 1.0))
+        new = np.diff((share / share[-1] * (np.sqrt(size) - 1e-6)).astype(np.int64), prepend=-1) > 0
+        first = np.flatnonzero(new)
+        groups = len(first)
+        # The groups themselves are the members of one more group.
+        self.edges = np.append(first, [size, size + groups])
+        self.group = np.append(np.cumsum(new) - 1, np.full(groups, groups))
+        weights = np.append(counts + 1.0, np.add.reduceat(counts + 1.0, first))
+        self.upto = np.append(0, np.cumsum(weights))
+        inside = self.upto[self.edges[1:]] - self.upto[self.edges[:-1]]
+        self.noise = np.log(weights / inside[self.group]).astype(np.float32)
+        self.near = size + groups
+        self.far = self.near + size + 1
+        self.vectors = np.random.default_rng(3).normal(0, 0.1, (self.far + size + 1, DIMENSIONS + 1)).astype(np.float32)
+        self.vectors[:self.near, -1] = self.noise
+        # A context is the sum of two rows, and its last column is 1.
+        self.vectors[self.near:self.far, -1], self.vectors[self.far:, -1] = 1, 0
+        self.squares = np.full(len(self.vectors), 1e-6, dtype=np.float32)
+
+    def log_probabilities(self, last: np.ndarray, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """log10 P(now | before, last) of units; ``size`` stands for the start of a text."""
+        group, top = self.group[now], len(self.edges) - 2
+        order = np.argsort(group, kind="stable")
+        context = self.vectors.take(self.near + last[order], 0) + self.vectors.take(self.far + before[order], 0)
+        group, now = group[order], now[order]
+        cuts = np.searchsorted(group, np.arange(top + 1))
+        found = np.zeros(len(now))
+        parts = [(g, now, cuts[g], cuts[g + 1]) for g in range(top)] + [(top, self.size + group, 0, len(now))]
+        for g, member, start, end in parts:
+            low, high = self.edges[g:g + 2]
+            if high - low == 1:
+                continue
+            out = self.vectors[low:high].T
+            for at in range(start, end, _ROWS):
+                rows = slice(at, min(at + _ROWS, end))
+                scores = context[rows] @ out
+                scores -= scores.max()
+                found[rows] += scores[np.arange(len(scores)), member[rows] - low]
+                found[rows] -= np.log(np.exp(scores, out=scores).sum(1))
+        total = np.empty(len(now))
+        total[order] = found / np.log(10)
+        return total
+
+    def learn(self, last: np.ndarray, before: np.ndarray, now: np.ndarray, random: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation, for the groups and within them."""
+        last, before = self.near + last, self.far + before
+        context = self.vectors.take(last, 0) + self.vectors.take(before, 0)
+        to_context = np.zeros_like(context)
+        units, gradients = [], []
+        for truth in (now, self.size + self.group[now]):
+            group = self.group[truth]
+            low, high = self.upto[self.edges[group]], self.upto[self.edges[group + 1]]
+            for draw in range(NOISE + 1):
+                unit = truth
+                if draw:
+                    unit = np.searchsorted(self.upto, low + random.random(len(now)) * (high - low), side="right") - 1
+                out = self.vectors.take(unit, 0)
+                score = np.einsum("ij,ij->i", out, context) - self.noise[unit] - _LOG_NOISE
+                pull = ((draw == 0) - 1 / (1 + np.exp(-np.clip(score, -35, 35))))[:, None]
+                to_context += pull * out
+                units.append(unit)
+                gradients.append(pull * context)
+        to_context[:, -1] = 0
+        self._add(np.concatenate(units), np.concatenate(gradients))
+        self._add(last, to_context)
+        self._add(before, to_context)
+
+    def _add(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, gradient = rows[first], np.add.reduceat(gradients.take(order, 0), first)
+        self.squares[rows] += np.square(gradient).mean(1)
+        self.vectors[rows] += RATE * gradient / np.sqrt(self.squares[rows])[:, None]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """What the tasks need: frequent words, class sizes, and the class model's log-probabilities."""
+    """What the tasks need: own words, the sizes of the shared classes, and the vectors."""
 
     tokens: int
     types: int
-    codes: np.ndarray      # sorted codes of the frequent words
+    codes: np.ndarray      # sorted codes of the own words
     counts: np.ndarray
-    classes: np.ndarray
-    class_logs: np.ndarray  # log10 of the tokens and types in each class
-    table: np.ndarray | None = None  # log10 P(class | two classes before)
-
-    def classify(self, codes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token, and its place among the frequent words or -1."""
-        place = np.searchsorted(self.codes, codes)
-        place[place == len(self.codes)] = 0
-        place = np.where(self.codes[place] == codes, place, -1) if len(self.codes) else np.full(len(codes), -1)
-        return (np.where(place >= 0, self.classes[place], shared) if len(self.codes) else shared), place
-
-    def triples(self, codes: np.ndarray, shared: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of the class triple that ends at each token, and the token's place."""
-        now, place = self.classify(codes, shared)
-        before = np.full((2, len(now)), _START)
+    own: np.ndarray        # unit of each own word
+    shared: np.ndarray     # unit of each shared class
+    class_logs: np.ndarray  # log10 of the tokens and types in each shared class
+    units: Units
+
+    def contexts(self, codes: np.ndarray, shared: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Unit one and two tokens before each token, its own unit, and its place among the own words or -1."""
+        now, place = self.shared[shared], np.full(len(codes), -1)
+        if len(self.codes):
+            place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            place = np.where(self.codes[place] == codes, place, -1)
+            now = np.where(place >= 0, self.own[place], now)
+        before = np.full((2, len(now)), self.units.size)
         for back in (1, 2):
             same = text[back:] == text[:-back]
             before[back - 1, back:][same] = now[:-back][same]
-        return (before[1] * CLASSES + before[0]) * CLASSES + now, place
+        return before[0], before[1], now, place
 
-    def count_triples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES ** 3, dtype=np.int64)
-        for batch in batches:
-            for _, *tokens in _tokens(batch.column(0)):
-                seen += np.bincount(self.triples(*tokens)[0], minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.record_batch([at, seen[at]], names=["triple", "n"])
+    def learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the texts change in the vectors, each row times the evidence for it."""
+        units, random = copy.deepcopy(self.units), np.random.default_rng(7)
+        parts = (self.contexts(*tokens)[:3] for batch in batches for _, *tokens in _tokens(batch.column(0)))
+        if self.tokens < LEAST_LEARNED:
+            parts = list(parts) * -(-LEAST_LEARNED // max(self.tokens, 1))
+        for part in parts:
+            for at in range(0, len(part[0]), BATCH):
+                units.learn(*(p[at:at + BATCH] for p in part), random)
+        evidence = (units.squares - self.units.squares)[:, None]
+        changes = np.hstack([(units.vectors - self.units.vectors) * evidence, evidence])
+        for at in range(0, len(changes), _BLOCK):
+            if changes[at:at + _BLOCK].any():
+                yield pa.record_batch([[at], [changes[at:at + _BLOCK].tobytes()]], names=["at", "changes"])
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text one row with the sums over its frequent words, and one for each other word."""
-        table, count_logs = self.table.ravel(), np.log10(self.counts + 1.0)
+        """For each text one row with the sums over its own words, and one for each other word."""
+        count_logs = np.append(np.log10(self.counts + 1.0), 0.0)
         for batch in batches:
             rows, ids = batch.column(0).to_numpy(), batch.column(1)
             for row, codes, shared, text in _tokens(batch.column(2)):
                 n = int(text[-1]) + 1
-                triple, place = self.triples(codes, shared, text)
-                now, common = triple % CLASSES, place >= 0
-                inside = np.where(common, count_logs[place], 0.0) if len(self.codes) else np.zeros(len(codes))
-                # A word that is its own class has nothing to add for its place within it.
-                model = table[triple] - np.where(now < OWN, inside, self.class_logs[now])
+                *context, place = self.contexts(codes, shared, text)
+                common, inside = place >= 0, count_logs[place]
+                # An own word has nothing to add for its place within a class.
+                model = self.units.log_probabilities(*context) - np.where(common, inside, self.class_logs[shared])
                 owner, code = text[~common], codes[~common]
                 order = np.lexsort((code, owner))
                 owner, code = owner[order], code[order]
@@ -129,44 +222,9 @@ class LanguageModel:
                 ], names=["row", "doc_id", "code", "n", "counts_log", "model_log"])
 
 
-def train_classes(triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Noise-contrastive estimation of the class model; returns its normalised table."""
-    random = np.random.default_rng(3)
-    near, far, out = (random.normal(0, 0.1, (CLASSES, DIMENSIONS)) for _ in range(3))
-    totals = np.bincount(triples % CLASSES, counts, CLASSES) + 0.5
-    noise = totals / totals.sum()
-    bias = np.log(noise)
-    parameters = [near, far, out, bias]
-    squares = [np.full_like(p, 1e-8) for p in parameters]
-    if len(triples):
-        upto, noise_upto = np.cumsum(counts) / counts.sum(), np.cumsum(noise)
-        truth = np.zeros((BATCH, NOISE + 1))
-        truth[:, 0] = 1
-        for step in range(STEPS):
-            picked = triples[np.minimum(np.searchsorted(upto, random.random(BATCH)), len(triples) - 1)]
-            before, last = picked // CLASSES ** 2, picked // CLASSES % CLASSES
-            drawn = np.minimum(np.searchsorted(noise_upto, random.random((BATCH, NOISE))), CLASSES - 1)
-            word = np.column_stack([picked % CLASSES, drawn])
-            context = near[last] + far[before]
-            score = np.take_along_axis(context @ out.T, word, 1) + bias[word]
-            pull = (truth - 1 / (1 + np.exp(np.clip(np.log(NOISE * noise[word]) - score, -35, 35)))) / BATCH
-            # The pull on each class in each row, as a matrix, sums a batch's gradients in products.
-            rows = np.arange(BATCH)
-            pulls = np.bincount((rows[:, None] * CLASSES + word).ravel(), pull.ravel(), BATCH * CLASSES)
-            pulls = pulls.reshape(BATCH, CLASSES)
-            to_context = pulls @ out
-            role = np.zeros((2, BATCH, CLASSES))
-            role[0, rows, last] = role[1, rows, before] = 1
-            gradients = [role[0].T @ to_context, role[1].T @ to_context, pulls.T @ context, pulls.sum(0)]
-            for p, square, gradient in zip(parameters, squares, gradients):
-                square *= 0.99
-                square += 0.01 * gradient * gradient
-                p += 0.03 * (1 - step / STEPS) * gradient / np.sqrt(square)
-    context = (far[:, None] + near[None]).reshape(-1, DIMENSIONS)
-    scores = context @ out.T + bias
-    scores[:, _START] = -np.inf
-    scores -= scores.max(1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+def _summed(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c.as_buffer(), dtype=np.float32) for c in rows["changes"])
+    return pa.table({"at": rows["at"][:1], "changes": [total.tobytes()]})
 
 
 def fit(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -174,24 +232,31 @@ def fit(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     texts = documents.select("text")
     counts = stored(texts.mapInArrow(_count_words, "code bigint, shared bigint, n bigint")
                     .groupBy("code").agg(F.first("shared").alias("shared"), F.sum("n").alias("n")))
-    classes = counts.groupBy("shared").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).collect()
-    tokens, types = sum(r["tokens"] for r in classes), sum(r["types"] for r in classes)
-    frequent = counts.where(F.col("n") > tokens / FREQUENT).toPandas().sort_values("n", ascending=False)
-    codes, number = frequent["code"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    shared = frequent["shared"].to_numpy().astype(np.int64)
-    sizes = np.zeros((2, CLASSES))
-    for r in classes:
+    own = F.col("n") >= LEAST_COUNT
+    sizes = np.zeros((2, SHARED))
+    for r in counts.where(~own).groupBy("shared").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).collect():
         sizes[:, r["shared"]] = r["tokens"], r["types"]
-    np.subtract.at(sizes[0], shared[:OWN], number[:OWN])
-    np.subtract.at(sizes[1], shared[:OWN], 1)
-    own = shared.copy()
-    own[:OWN] = np.arange(min(OWN, len(own)))
+    words = counts.where(own).select("code", "n").toPandas().sort_values("code")
+    codes, number = words["code"].to_numpy().view(np.uint64), words["n"].to_numpy()
     order = np.argsort(codes)
-    model = LanguageModel(tokens, types, codes[order], number[order], own[order], np.log10(sizes.sum(0) + 1))
-    triples = texts.mapInArrow(model.count_triples, "triple bigint, n bigint") \
-        .groupBy("triple").agg(F.sum("n").alias("n")).toPandas().sort_values("triple")
-    table = train_classes(triples["triple"].to_numpy().astype(np.int64), triples["n"].to_numpy().astype(float))
-    return replace(model, table=table), counts
+    codes, number = codes[order], number[order]
+    everything = np.append(number, sizes[0])
+    falling = np.argsort(-everything, kind="stable")
+    unit = np.argsort(falling)
+    units = Units(everything[falling])
+    model = LanguageModel(int(everything.sum()), len(codes) + int(sizes[1].sum()), codes, number,
+                          unit[:len(codes)], unit[len(codes):], np.log10(sizes.sum(0) + 1), units)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    for part in range(ROUNDS):
+        changes = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).coalesce(cores) \
+            .mapInArrow(model.learn, "at bigint, changes binary") \
+            .groupBy("at").applyInArrow(_summed, "at bigint, changes binary").toArrow()
+        for at, change in zip(changes["at"].to_pylist(), changes["changes"]):
+            change = np.frombuffer(change.as_buffer(), dtype=np.float32).reshape(-1, DIMENSIONS + 2)
+            rows, evidence = slice(at, at + len(change)), change[:, -1]
+            units.vectors[rows] += change[:, :-1] / np.maximum(evidence, 1e-12)[:, None]
+            units.squares[rows] += evidence
+    return model, counts
 
 
 def score(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:

@@ -70,13 +70,28 @@ def test_token_totals_follow_changes(spark, documents, tmp_path):
 
 def test_language_model_is_normalised_and_beats_word_counts(documents):
     model, counts = language_model.fit(documents)
-    assert np.allclose((10 ** model.table).sum(1), 1)
+    size = model.units.size
+    last, before, now = (a.ravel() for a in np.indices((size + 1, 3, size)))
+    logs = model.units.log_probabilities(last, np.array([0, size // 2, size])[before], now)
+    assert np.allclose((10 ** logs).reshape(-1, size).sum(1), 1)
     rows = language_model.score(documents, model, counts).collect()
     assert len(rows) == documents.count()
     assert {r.n_tokens for r in rows if r.doc_id in (92, 93, 94)} == {1}
     assert all(r.n_known == r.n_tokens for r in rows) and sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_learns_contexts_of_ordinary_words(spark):
+    pick = random.Random(4)
+    words = [a + b + c for a in "bdgklm" for b in "aeiou" for c in ["st", "nd", "rm", "lt", "pt"]]
+    # Invented texts: "york" always follows "new", and "fork" always "dinner", among many words as frequent.
+    rows = [(i, " ".join(pick.choice([*words, "new york", "dinner fork"]) for _ in range(60))) for i in range(500)]
+    model, counts = language_model.fit(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    asked = spark.createDataFrame([(1, "new york"), (2, "new fork"), (3, "dinner fork"), (4, "dinner york")],
+                                  "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in language_model.score(asked, model, counts).collect()}
+    assert min(score[1], score[3]) > max(score[2], score[4]) + 1
+
+
 def test_rules_find_planted_thresholds(spark):
     rows = [(i, 100 + i % 7, 500, (i % 5 == 0) * 200, 0, 0, 0, int(i % 5 != 0)) for i in range(600)]
     labelled = spark.createDataFrame(rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
