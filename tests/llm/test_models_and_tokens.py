@@ -107,3 +107,21 @@ def test_licence_notices(spark, documents):
         (3, "ban kerel loto"), (4, None), (5, "")], "doc_id bigint, text string")
     found = {(r.doc_id, r.line, r.family) for r in licences.licence_paragraphs(notices, model).collect()}
     assert found == {(1, 1, "mit"), (2, 0, "apache")}
+
+
+def test_wrapped_licence_texts(spark, documents):
+    model = licences.train(documents)
+    notices = spark.createDataFrame([
+        (1, "ban kerel\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+            "of this software and associated documentation files (the \"Software\"), to deal\n"
+            "in the Software without restriction, including without limitation the rights\n"
+            "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+            "copies of the Software, and to permit persons to whom the Software is\n"
+            "furnished to do so, subject to the following conditions:\n\nloto"),
+        (2, "This program is free software: you can redistribute it and/or modify\n"
+            "it under the terms of the GNU General Public License as published by\n"
+            "the Free Software Foundation, either version 3 of the License, or\n"
+            "(at your option) any later version."),
+        (3, "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007")], "doc_id bigint, text string")
+    found = {(r.doc_id, r.line, r.family) for r in licences.licence_paragraphs(notices, model).collect()}
+    assert found == {(1, 2, "mit"), (2, 0, "gpl"), (3, 0, "gpl")}
