@@ -1,16 +1,26 @@
-"""Comparison of Spark results with DuckDB results of the reference SQL."""
+"""Folder of test tables, and comparison of Spark results with DuckDB results of the reference SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 TABLES = ("sessions", "leads", "vk_ads", "ya_ads")
 
 
+def tables_root() -> str:
+    """The folder that holds sf0.001, sf0.01 and sf0.1; tests that need it are skipped without one."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return folder
+
+
 def _norm(value):
     if isinstance(value, Decimal):
         return round(float(value), 6)

@@ -14,13 +14,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def tables_root() -> str:
-    folder = os.environ.get("TEST_DATA_DIR")
-    if not folder:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return folder
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
@@ -43,4 +36,6 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    from compare import tables_root
+
     return tables_root()

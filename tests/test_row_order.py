@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import tables_root
+from compare import tables_root
 from paidtrail.plans import jobs
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
