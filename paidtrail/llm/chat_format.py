@@ -94,7 +94,7 @@ def best_paths(replies: DataFrame, keep: int | None = None) -> DataFrame:
         takes = F.col("depth").bitwiseAND(1 << level) != 0
         longer = branches.where(takes).join(stations.drop("depth"), ["tree_id", "at"]).select(
             "tree_id", "leaf_id", "rank", "score", F.col("up").alias("at"), "depth", F.concat("ids", "path").alias("path"))
-        branches = branches.where(~takes).unionAll(longer.select(branches.columns))
+        branches = stored(branches.where(~takes).unionAll(longer.select(branches.columns)))
         if 2 << level <= deepest:
             ahead = stations.select("tree_id", F.col("at").alias("up"), F.col("up").alias("next"), F.col("ids").alias("before"))
             stations = stored(stations.where(F.col("depth") % (2 << level) == 0).join(ahead, ["tree_id", "up"]).select(
