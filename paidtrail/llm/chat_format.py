@@ -113,16 +113,18 @@ def formatted_conversations(replies: DataFrame, messages: DataFrame, keep: int |
     role, text = (escaped(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     head = F.concat(F.lit(START), F.replace(role, F.lit("\n"), F.lit(NEW_LINE)), F.lit("\n"))
     pieces = messages.select("tree_id", "message_id", head.alias("head"), text.alias("text"), (F.col("role") == trained_role).alias("counts"))
-    # Joined and grouped by tree, so that texts are shuffled once.
+    # Everything from here on is dealt out by tree or branch, so that texts are shuffled once.
     branch = ["tree_id", "leaf_id"]
+    in_order = Window.partitionBy(*branch).orderBy("position")
     turns = paths.join(pieces, "tree_id").withColumn("position", F.array_position("path", F.col("message_id"))) \
-        .where("position > 0").groupBy(*branch, "rank", "score", "position").agg(F.min(F.struct("head", "text", "counts")).alias("x"))
-    length = F.char_length("x.head") + F.char_length("x.text") + len(END)
-    upto = F.sum(length).over(Window.partitionBy(*branch).orderBy("position"))
-    start = upto - F.char_length("x.text") - len(END)
-    return turns.withColumn("trained", F.when(F.col("x.counts"), F.struct(
-        start.alias("start"), F.char_length("x.text").cast("bigint").alias("length")))) \
+        .where("position > 0").drop("path") \
+        .withColumn("before", F.lag("position").over(in_order.orderBy("position", "head", "text"))) \
+        .where(~F.col("before").eqNullSafe(F.col("position")))
+    upto = F.sum(F.char_length("head") + F.char_length("text") + len(END)).over(in_order)
+    start = upto - F.char_length("text") - len(END)
+    return turns.withColumn("trained", F.when(F.col("counts"), F.struct(
+        start.alias("start"), F.char_length("text").cast("bigint").alias("length")))) \
         .groupBy(*branch, "rank", "score").agg(F.array_sort(F.collect_list(F.struct(
-            "position", F.concat("x.head", "x.text", F.lit(END)).alias("piece"), "trained"))).alias("turns")) \
+            "position", F.concat("head", "text", F.lit(END)).alias("piece"), "trained"))).alias("turns")) \
         .select(*branch, "rank", "score", F.array_join("turns.piece", "").alias("formatted"),
                 F.array_compact("turns.trained").alias("trained"))
