@@ -76,6 +76,13 @@ def elapsed_days(start, end) -> Column:
     return F.extract(F.lit("DAY"), elapsed(start, end)).cast("long")
 
 
+def fractional_days(start, end) -> Column:
+    """Time from ``start`` to ``end`` in days, as a double."""
+    parts = [F.extract(F.lit(unit), elapsed(start, end)).cast("double") / in_a_day
+             for unit, in_a_day in (("DAY", 1), ("HOUR", 24), ("MINUTE", 1440), ("SECOND", 86400))]
+    return parts[0] + parts[1] + parts[2] + parts[3]
+
+
 def duration(microseconds: int) -> Column:
     """A day-time interval literal of the given length.
 

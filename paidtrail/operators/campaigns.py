@@ -254,3 +254,19 @@ __all__ = [
     "cumulative_cost_revenue_by_source", "rolling_7day_cost_per_lead", "revenue_by_lead_date",
     "SPEND_KEY",
 ]
+
+
+def cost_per_lead_by_learning_format(mart: DataFrame, ads: DataFrame, leads_full: DataFrame) -> DataFrame:
+    """Leads, purchases, revenue and cost per lead of each learning format.
+
+    Only visitors whose click falls on a day with spend for the same campaign count.  A campaign costs what was
+    spent on those days in both feeds, and its leads share that equally; campaigns without leads drop out.
+    """
+    spent = ads.groupBy(*SPEND_KEY).agg(F.sum("daily_spent").alias("cost")).withColumnRenamed("campaign_date", "click_date")
+    days = mart.withColumn("click_date", F.to_date("visit_date")).join(spent, ["click_date", *UTM])
+    shares = days.groupBy("click_date", *UTM).agg(F.first("cost").alias("cost"), F.count("lead_id").alias("leads")) \
+        .groupBy(*UTM).agg(F.try_divide(F.coalesce(F.sum("cost"), F.lit(0)).cast("double"), F.sum("leads")).alias("share"))
+    formats = leads_full.dropDuplicates(["lead_id"]).select("lead_id", "learning_format")
+    return days.where("lead_id is not null").join(shares, UTM).join(formats, "lead_id").groupBy("learning_format").agg(
+        F.count("*").alias("leads"), F.count_if(is_purchase()).alias("purchases"), F.sum("amount").alias("revenue"),
+        F.sum("share").alias("total_cost")).withColumn("cpl", F.col("total_cost") / F.col("leads"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paidtrail.functions import day_of_month_text, iso_weekday, weekday_label
+from paidtrail.functions import day_of_month_text, iso_weekday, week_monday, weekday_label
 
 UTM = ["utm_source", "utm_medium", "utm_campaign"]
 SPEND_KEY = ["campaign_date", *UTM]
@@ -92,3 +92,16 @@ def unmatched_spend(ads: DataFrame, mart: DataFrame) -> DataFrame:
     spend = spend_by_feed_key(ads)
     return spend.join(keys, SPEND_KEY, "left_anti") \
         .select("feed", "campaign_date", *UTM, "total_cost")
+
+
+def spend_by_ad_creative(ads_full: DataFrame) -> DataFrame:
+    """Spend per feed, campaign, ad and creative tag, for each day and each week (its Monday).
+
+    Spend is summed per day first, so that weeks add up a few days instead of reading every row twice.
+    """
+    creative = ["feed", "campaign_id", "ad_id", "utm_content"]
+    days = ads_full.groupBy(*creative, "campaign_date").agg(F.sum("daily_spent").alias("spent"))
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+                        for name, start in (("day", F.col("campaign_date")), ("week", week_monday("campaign_date")))])
+    return days.select(*creative, F.inline(periods), "spent") \
+        .groupBy(*creative, "period", "period_start").agg(F.sum("spent").alias("total_cost"))

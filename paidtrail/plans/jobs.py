@@ -20,7 +20,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.operators import attribution, campaigns, funnel, history, paths, quality, revenue, spend, traffic
+from paidtrail.operators import (
+    attribution,
+    campaigns,
+    forecast,
+    funnel,
+    history,
+    intake,
+    invalid_clicks,
+    journeys,
+    paths,
+    quality,
+    revenue,
+    spend,
+    traffic,
+)
 from paidtrail.session import output_dir
 from paidtrail.sources import readers, schemas, sinks
 
@@ -533,3 +547,50 @@ def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def normalised_source_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.normalised_source_traffic(_sessions(spark, tables_dir))
+
+
+# --- inputs, journeys and budgets ---------------------------------------------
+
+def attribution_ready_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store clean and quarantined rows of all four exports by day, and account for every row."""
+    tables = {
+        "sessions": _sessions(spark, tables_dir, full=True),
+        "leads": _leads(spark, tables_dir, full=True),
+        **{feed: readers.scan_ad_feed(spark, readers.table_path(tables_dir, feed), feed, full=True).drop("feed")
+           for feed in schemas.AD_FEEDS},
+    }
+    return intake.prepare_inputs(tables, job_dir(spark, tables_dir, "attribution_ready_inputs"))
+
+
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.conversion_paths(_sessions(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.attribution_model_comparison(_sessions(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def visitor_journey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.visitor_journey_lengths(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir))
+
+
+def invalid_click_costs(spark: SparkSession, tables_dir: str, daily_limit: int = 20) -> DataFrame:
+    """Publish visitors with too many clicks a day, and report what their clicks cost each campaign."""
+    folder = job_dir(spark, tables_dir, "invalid_click_costs")
+    clicks = sinks.write_table(invalid_clicks.visitor_daily_clicks(_sessions(spark, tables_dir, full=True)),
+                               os.path.join(folder, "visitor_daily_clicks"))
+    sinks.write_table(invalid_clicks.excessive_visitors(clicks, daily_limit), os.path.join(folder, "invalid_visitors"))
+    return invalid_clicks.invalid_click_costs(clicks, _ads(spark, tables_dir), daily_limit)
+
+
+def campaign_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.campaign_revenue_forecast(_sessions(spark, tables_dir), _leads(spark, tables_dir), _ads(spark, tables_dir))
+
+
+def spend_by_ad_creative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend.spend_by_ad_creative(_ads(spark, tables_dir, full=True))
+
+
+def cost_per_lead_by_learning_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.cost_per_lead_by_learning_format(
+        _mart(spark, tables_dir), _ads(spark, tables_dir), _leads(spark, tables_dir, full=True))
