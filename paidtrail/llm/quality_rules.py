@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paidtrail.llm.storage import stored
+
 #: Candidate thresholds of each statistic, in thousandths but for words and repeated lines.
 THRESHOLDS = {
     "n_words": (20, 50, 100, 400, 1600),
@@ -160,9 +162,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality").where("quality is not null")
-    labelled = documents.join(labels, "doc_id", "left_semi")
-    rules = learn(text_statistics(labelled).join(labels, "doc_id"))
+    # Stored numbers, not texts, meet the labels.
+    statistics = stored(text_statistics(documents))
+    rules = learn(statistics.join(labels, "doc_id"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return text_statistics(documents).withColumn("rule", verdict(rules)).select(
+    return statistics.withColumn("rule", verdict(rules)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("rule") == 0)).alias("kept"), "rule")
