@@ -12,10 +12,12 @@ Texts with the same set are one set from the start.  For the rest:
    reach the threshold is looked at, and within it only sets whose parity sketches
    (a lower bound of the number of differing n-grams) allow a link.
 3. **Derived answers.**  A set that was reached from a similar one takes over that set's
-   answers: it is compared only with sets that no one in its group has reached yet, so a list of
-   n similar sets gives n - 1 pairs instead of all of them.
-4. The pairs are compared exactly.  Where one fails, a second pass compares all remaining
-   pairs of a list between different groups, so no link is lost.
+   answers: it is compared only with sets that no one in its neighbourhood has reached yet, so n similar sets
+   give n - 1 pairs instead of all of them.  Pairs from lists only say which sets belong to one neighbourhood.
+4. **Links.**  Within a neighbourhood each set is looked at once, with a sketch that grows with the set, and
+   the pairs found are compared exactly.  First blocks of sets are connected, then one set of each group, then every set with
+   the closest of each other group, and last all that is left between groups.  So no link is lost, and
+   texts that are just too different to link cost comparisons within a task, not rows.
 
 Texts without words have an empty set and no links.
 """
@@ -23,6 +25,7 @@ Texts without words have an empty set and no links.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,10 @@ from paidtrail.llm.components import connected_components
 from paidtrail.llm.storage import stored
 
 _SKETCH_BITS = 512
+#: Sets that one task compares with each other; more are cut into blocks, and each pair of blocks is a task.
+_BLOCK_SETS = 2048
+#: Sets whose connections a task remembers before it starts afresh.
+_MOST_KNOWN = 500_000
 
 
 def _sets(found: W.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,58 +130,100 @@ class _Index:
             keys.append(W.mix(codes[low] + np.uint64(3)))
         return np.concatenate(owners), np.concatenate(keys)
 
-    def pairs(self, between: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """Candidate pairs of lists that arrive sorted by key: enough to connect each list's
-        groups or, with ``between``, every pair of different groups."""
+    def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets that lists, sorted by key, connect; a pair whose sets the task has connected before is left out."""
+        above: dict[int, int] = {}
+
+        def top(at: int) -> int:
+            while (up := above.setdefault(at, at)) != at:
+                above[at] = at = above[up]
+            return at
+
+        for rows in whole_groups(batches):
+            key, n, sets = (rows[c].to_numpy() for c in ("list", "n", "set"))
+            sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
+            order = np.lexsort((sets, n, key))
+            new: list[tuple[int, int]] = []
+            for at in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+                words, names = sketch[at], sets[at]
+                for a, b in zip(*self._connect(n[at], lambda i, others: np.bitwise_count(words[others] ^ words[i]).sum(1, dtype=np.int64))):
+                    one, two = top(int(names[a])), top(int(names[b]))
+                    if one != two:
+                        above[one] = two
+                        new.append((names[a], names[b]))
+            if len(above) > _MOST_KNOWN:
+                above.clear()
+            if new:
+                yield _pair_rows(*np.array(new).T)
+
+    def _connect(self, n: np.ndarray, apart: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that connect all sets, sorted by size, of which ``apart`` allows a link."""
+        least, most = -(-n * self.percent // 100), n * 100 // self.percent
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        waiting = np.arange(len(n))
+        while len(waiting):
+            reached, waiting = [waiting[0]], waiting[1:]
+            while reached and len(waiting):
+                i = reached.pop()
+                block = slice(np.searchsorted(n[waiting], least[i]), np.searchsorted(n[waiting], most[i], side="right"))
+                close = np.zeros(len(waiting), dtype=bool)
+                close[block] = self._allowed(apart(i, waiting[block]), n[i], n[waiting[block]])
+                near, waiting = waiting[close], waiting[~close]
+                reached += near.tolist()
+                a.append(np.full(len(near), i))
+                b.append(near)
+        return np.concatenate(a), np.concatenate(b)
+
+    def _allowed(self, apart: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        return apart * (100 + self.percent) <= (one + others) * (100 - self.percent)
+
+    def long_sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parity sketches of at least 32 bits for each differing n-gram that a link allows."""
+        for batch in batches:
+            grams, sketches = batch.column(1), []
+            codes, ends = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
+            for start, end in zip(ends, ends[1:]):
+                bits = 1 << int(max(64, 64 * self.differing * (end - start)) - 1).bit_length()
+                places = (codes[start:end] & np.uint64(bits - 1)).astype(np.int64)
+                sketches.append(np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes())
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(ends).astype(np.int64)), pa.array(sketches, pa.binary())],
+                                  names=["set", "n", "sketch"])
+
+    def in_tasks(self, pairs: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Apply ``pairs`` to the rows of each value of the first column, by which they are sorted."""
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in whole_groups(batches):
-                key, n, sets, group = (rows[c].to_numpy() for c in ("list", "n", "set", "component"))
-                sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
-                order = np.lexsort((sets, n, key))
-                cuts = np.flatnonzero(np.diff(key[order])) + 1
-                a, b = [], []
-                for at in np.split(order, cuts):
-                    if len(at) > 1:
-                        x, y = self._in_list(n[at], sketch[at], group[at] if between else None)
-                        a.append(sets[at[x]])
-                        b.append(sets[at[y]])
-                if a:
-                    a, b = np.concatenate(a), np.concatenate(b)
-                    both = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-                    yield pa.record_batch([both[:, 0].copy(), both[:, 1].copy()], names=["a", "b"])
+                cuts = np.flatnonzero(np.diff(rows[0].to_numpy())) + 1
+                for start, end in zip([0, *cuts], [*cuts, len(rows)]):
+                    a, b = pairs(rows.slice(start, end - start).sort_by("n"))
+                    if len(a):
+                        yield _pair_rows(a, b)
         return find
 
-    def _in_list(self, n: np.ndarray, sketch: np.ndarray, group: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        least, most = -(-n * self.percent // 100), n * 100 // self.percent
-        a, b = [], []
-        if group is not None:
-            names, number, members = np.unique(group, return_inverse=True, return_counts=True)
-            largest = number == members.argmax()
-            for i in np.flatnonzero(~largest):
-                block = np.arange(np.searchsorted(n, least[i]), np.searchsorted(n, most[i], side="right"))
-                others = block[(number[block] != number[i]) & (largest[block] | (block > i))]
-                near = others[self._close(i, others, n, sketch)]
-                a.append(np.full(len(near), i))
-                b.append(near)
-        else:
-            waiting = np.arange(len(n))
-            while len(waiting):
-                reached, waiting = [waiting[0]], waiting[1:]
-                while reached and len(waiting):
-                    i = reached.pop()
-                    block = slice(np.searchsorted(n[waiting], least[i]), np.searchsorted(n[waiting], most[i], side="right"))
-                    close = np.zeros(len(waiting), dtype=bool)
-                    close[block] = self._close(i, waiting[block], n, sketch)
-                    near, waiting = waiting[close], waiting[~close]
-                    reached += near.tolist()
-                    a.append(np.full(len(near), i))
-                    b.append(near)
-        none = [np.zeros(0, np.int64)]
-        return np.concatenate(a or none), np.concatenate(b or none)
-
-    def _close(self, i: int, others: np.ndarray, n: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(1, dtype=np.int64)
-        return apart * (100 + self.percent) <= (n[others] + n[i]) * (100 - self.percent)
+    def within(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that connect the sets."""
+        n, sets = rows["n"].to_numpy(), rows["set"].to_numpy()
+        a, b = self._connect(n, _Sketches(rows["sketch"].to_pylist()).apart)
+        return sets[a], sets[b]
+
+    def across(self, rows: pa.Table, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of different groups; with ``closest``, at most one for each set and other group."""
+        n, sets, group, side = (rows[c].to_numpy() for c in ("n", "set", "component", "side"))
+        sketches = _Sketches(rows["sketch"].to_pylist())
+        one_side = (side == side[0]).all()
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(len(n)):
+            others = np.arange(i + 1, np.searchsorted(n, n[i] * 100 // self.percent, side="right"))
+            others = others[(group[others] != group[i]) & (one_side | (side[others] != side[i]))]
+            apart = sketches.apart(i, others)
+            near = self._allowed(apart, n[i], n[others])
+            others = others[near]
+            if closest:
+                others = others[np.argsort(apart[near], kind="stable")]
+                others = others[np.unique(group[others], return_index=True)[1]]
+            a.append(np.full(len(others), sets[i]))
+            b.append(sets[others])
+        return np.concatenate(a), np.concatenate(b)
 
     def ngrams(self, texts: pa.Array) -> pa.Array:
         codes, sizes = [], []
@@ -186,6 +235,34 @@ class _Index:
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(codes or [np.zeros(0, np.uint64)]).view(np.int64)))
 
 
+class _Sketches:
+    """Parity sketches whose lengths are powers of two; the longer of two folds to the length of the other."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.length = np.array([len(s) for s in sketches])
+        self.words = {}
+        for size in np.unique(self.length).tolist():
+            at = np.flatnonzero((self.length == size) | (self.length == 2 * size))
+            place = np.zeros(len(sketches), dtype=np.int64)
+            place[at] = np.arange(len(at))
+            self.words[size] = place, np.stack([
+                np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, size // 8), axis=0) for i in at])
+
+    def apart(self, i: int, others: np.ndarray) -> np.ndarray:
+        """At least how many n-grams set ``i`` and the others, of similar sizes, have alone."""
+        found, size = np.zeros(len(others), dtype=np.int64), np.minimum(self.length[others], self.length[i])
+        for length in np.unique(size).tolist():
+            place, words = self.words[length]
+            here = size == length
+            found[here] = np.bitwise_count(words[place[others[here]]] ^ words[place[i]]).sum(1, dtype=np.int64)
+        return found
+
+
+def _pair_rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    both = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
+    return pa.record_batch([both[:, 0].copy(), both[:, 1].copy()], names=["a", "b"])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables that never split the rows of one value of the first column, by which rows are sorted."""
     waiting: list[pa.RecordBatch] = []
@@ -203,7 +280,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 class _Seen:
     """Codes that a task has met; beyond ``most`` of them it starts afresh."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = _MOST_KNOWN):
         self.most, self.codes = most, set()
 
     def new(self, codes: np.ndarray) -> np.ndarray:
@@ -233,14 +310,54 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([np.repeat(name, length)[of_row].view(np.int64), sets[of_row]], names=["list", "set"])
 
 
+def row_key() -> Column:
+    """Code of a document's id and text; repeated rows have the same."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _blocks(sets: DataFrame) -> DataFrame:
+    """The sets of each neighbourhood that has several groups, dealt to tasks in blocks."""
+    apart = sets.groupBy("near", "component").agg(F.count("*").alias("n")).groupBy("near").agg(
+        F.count("*").alias("groups"), F.ceil(F.sum("n") / _BLOCK_SETS).alias("blocks")).where("groups > 1").select("near", "blocks")
+    return sets.join(apart, "near").select(F.xxhash64("near", F.pmod(F.xxhash64("set"), "blocks")).alias("task"), "set", "n", "sketch")
+
+
+def _blocks_of_groups(sets: DataFrame) -> DataFrame:
+    """As :func:`_blocks`, with one set of each group."""
+    return _blocks(sets.join(sets.groupBy("near", "component").agg(F.min("set").alias("set")).select("set"), "set"))
+
+
+def _between_groups(sets: DataFrame) -> DataFrame:
+    """Pairs of blocks of each neighbourhood; the largest group is never compared with itself."""
+    sizes = sets.groupBy("near", "component").agg(F.count("*").alias("n"))
+    apart = sizes.groupBy("near").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")) \
+        .where("groups > 1").select("near", F.col("main.component").alias("largest"), F.ceil(F.col("main.n") / _BLOCK_SETS).alias("main_blocks"),
+                                    F.ceil((F.col("n") - F.col("main.n")) / _BLOCK_SETS).alias("blocks"))
+    in_main, code = F.col("component") == F.col("largest"), F.xxhash64("set")
+    main, rest = F.pmod(code, "main_blocks"), F.pmod(code, "blocks")
+
+    def tasks(blocks: str, of_main: bool, one: Callable[[Column], Column], two: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1),
+                           lambda other: F.xxhash64("near", F.lit(of_main), one(other), two(other)))
+
+    with_rest = F.when(in_main, tasks("blocks", True, lambda other: main, lambda other: other)) \
+        .otherwise(tasks("main_blocks", True, lambda other: other, lambda other: rest))
+    among_rest = F.when(~in_main, tasks("blocks", False, lambda other: F.least(rest, other), lambda other: F.greatest(rest, other)))
+    return sets.join(apart, "near").select(
+        "set", "n", "component", "sketch",
+        F.inline(F.concat(F.transform(with_rest, lambda task: F.struct(task.alias("task"), F.when(in_main, -1).otherwise(-2).cast("bigint").alias("side"))),
+                          F.transform(F.coalesce(among_rest, F.array().cast("array<bigint>")), lambda task: F.struct(task.alias("task"), rest.alias("side")))))) \
+        .select("task", "side", "set", "n", "component", "sketch")
+
+
 def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` %.
 
-    One row per row of ``documents``: doc_id, key (a code of the row), n_shingles and component_id,
-    the smallest doc_id that links lead to, its own included.
+    One row per row of ``documents``: doc_id, key (:func:`row_key`), group (equal for linked texts), n_shingles and
+    component_id, the smallest doc_id that links lead to, its own included.
     """
-    index = _Index(size, percent)
-    key: Column = F.xxhash64("doc_id", "text")
+    spark, index = documents.sparkSession, _Index(size, percent)
+    key = row_key()
     id_type = dict(documents.dtypes)["doc_id"]
     described = stored(documents.select("doc_id", key.alias("key"), "text").mapInArrow(
         index.describe, f"doc_id {id_type}, key bigint, n bigint, set bigint, sketch binary"))
@@ -252,11 +369,7 @@ def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     lists = stored(shared.distinct().join(sets.select("set", "n", "sketch"), "set")
                    .select("list", "set", "n", "sketch"))
 
-    def pairs(rows: DataFrame, between: bool) -> DataFrame:
-        return stored(rows.select("list", "set", "n", "sketch", "component").repartition("list")
-                      .sortWithinPartitions("list").mapInArrow(index.pairs(between), "a bigint, b bigint").distinct())
-
-    first = pairs(lists.withColumn("component", F.lit(0).cast("bigint")), False)
+    first = stored(lists.repartition("list").sortWithinPartitions("list").mapInArrow(index.neighbours, "a bigint, b bigint").distinct())
     wanted = first.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     ngrams = F.arrow_udf(index.ngrams, "array<bigint>")
     texts = documents.select(key.alias("key"), "text")
@@ -270,18 +383,24 @@ def linked_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
         return stored(candidates.join(one, "a").join(two, "b")
                       .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
 
-    links = linked(first)
-    groups = connected_components(links)
-    left = lists.join(groups, lists["set"] == groups["node"], "left") \
-        .withColumn("component", F.coalesce("component", "set"))
-    second = linked(pairs(left, True).join(first, ["a", "b"], "left_anti"))
-    if not second.isEmpty():
-        groups = connected_components(links.unionAll(second))
+    near = stored(connected_components(first).select(F.col("node").alias("set"), F.col("component").alias("near"))
+                  .join(members.select("set", "grams").mapInArrow(index.long_sketches, "set bigint, n bigint, sketch binary"), "set"))
+    links = seen = spark.createDataFrame([], "a bigint, b bigint")
+    groups = near.select(F.col("set").alias("node"), F.col("set").alias("component")).limit(0)
+    for deal, compare in ((_blocks, index.within), (_blocks_of_groups, index.within),
+                          (_between_groups, partial(index.across, closest=True)), (_between_groups, partial(index.across, closest=False))):
+        grouped = near.join(groups, near["set"] == groups["node"], "left").withColumn("component", F.coalesce("component", "set")).drop("node")
+        more = stored(deal(grouped).repartition("task").sortWithinPartitions("task")
+                      .mapInArrow(index.in_tasks(compare), "a bigint, b bigint").distinct().join(seen, ["a", "b"], "left_anti"))
+        if more.isEmpty():
+            continue
+        seen, links = seen.unionAll(more), links.unionAll(linked(more))
+        groups = connected_components(links)
     placed = described.select("doc_id", "key", "n", "set") \
         .join(groups, described["set"] == groups["node"], "left") \
         .withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "set")).otherwise(F.col("key")))
-    smallest = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "group").select("doc_id", "key", F.col("n").alias("n_shingles"), "component_id")
+    smallest = stored(placed.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    return placed.join(smallest, "group").select("doc_id", "key", "group", F.col("n").alias("n_shingles"), "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,4 +409,4 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per document: doc_id, n_shingles, component_id.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return linked_groups(documents, 3, 90).drop("key")
+    return linked_groups(documents, 3, 90).drop("key", "group")

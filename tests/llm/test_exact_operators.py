@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -84,3 +85,34 @@ def test_empty_tables(spark, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
     assert decontamination.without_passages(nothing, items).count() == 0
     assert quality_rules.text_statistics(nothing).count() == 0
+
+
+def test_long_texts_just_too_different_add_no_pairs(spark, monkeypatch):
+    """Pairs to compare exactly grow with the number of texts, not with its square; a chain of links is found whole."""
+    counted = []
+    components = similar_sets.connected_components
+    monkeypatch.setattr(similar_sets, "connected_components", lambda links: counted.append(links.count()) or components(links))
+
+    def compared(n: int) -> dict[int, int]:
+        pick = random.Random(1)
+        base = [f"w{i}" for i in range(3000)]
+        rows = []
+        for i in range(n):
+            # Each edit changes five five-word runs: a similarity of about 0.77 between any two.
+            edited = list(base)
+            for at in pick.sample(range(0, 3000, 5), 40):
+                edited[at] = f"e{i}-{at}"
+            rows.append((i, " ".join(edited)))
+        chain = [f"c{i}" for i in range(2000)]
+        for i in range(12):
+            chain[i * 30:i * 30 + 30] = [f"d{i}-{j}" for j in range(30)]
+            rows.append((1000 + i, " ".join(chain)))
+        counted.clear()
+        found = similar_sets.linked_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 5, 80)
+        return {r.doc_id: r.component_id for r in found.collect()}
+
+    for n in (40, 80):
+        found = compared(n)
+        assert {i: c for i, c in found.items() if i < 1000} == {i: i for i in range(n)} and found[1011] == 1000
+        # All pairs would be 780 and 3,160.
+        assert max(counted) < 4 * n
