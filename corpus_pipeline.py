@@ -2,7 +2,8 @@
 
 ``STAGES`` names the stages in order.  Each takes (spark, documents, tables_dir) and returns a
 DataFrame that is written before the next stage reads it.  All but the last return the
-columns of ``documents``, so stages can be left out or run alone.
+columns of ``documents``, so stages can be left out or run alone.  Further columns may have any names
+and come through unchanged.  An empty table stays empty, and documents without text pass every stage.
 """
 
 from __future__ import annotations
@@ -23,26 +24,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(model.score(F.col("text")) < 0.5) if model.learned else docs
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one, where their names can't clash with an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word runs.
+    """Keep one document of each group that shares 80 % of its five-word runs: the one with the smallest id.
 
-    Documents without an id stay.
+    Of repeated rows one stays, and documents without an id stay only if no copy has one.  Documents
+    without words are no copies of each other.
     """
-    groups = similar_sets.linked_groups(docs.where(F.col("doc_id").isNotNull()), 5, 80)
-    copies = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
+    kept = similar_sets.linked_groups(docs.select("doc_id", "text"), 5, 80).groupBy("group").agg(first).select("key")
+    # Rows with one key are repeats; the join has dealt them to one place already.
+    return _back(_aside(docs).withColumn("key", similar_sets.row_key()).join(kept, "key").dropDuplicates(["key"]), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out passages of 35 words and more that occur more than once."""
-    cut = repeated_passages.without_repeats(docs)
-    return cut.withColumn("text", F.col("cut.text")).select(docs.columns)
+    cut = repeated_passages.without_repeats(_aside(docs))
+    return _back(cut.withColumn("text", F.col("cut.text")), docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut the words of benchmark passages out of the documents that hold some."""
-    return decontamination.without_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")) \
-        .select(docs.columns)
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return _back(decontamination.without_passages(_aside(docs), benchmark), docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
