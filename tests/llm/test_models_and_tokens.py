@@ -125,3 +125,20 @@ def test_wrapped_licence_texts(spark, documents):
         (3, "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007")], "doc_id bigint, text string")
     found = {(r.doc_id, r.line, r.family) for r in licences.licence_paragraphs(notices, model).collect()}
     assert found == {(1, 2, "mit"), (2, 0, "gpl"), (3, 0, "gpl")}
+
+
+def test_relatives_of_known_licences(spark, documents):
+    """Close relatives get their own name, and notices of licences without templates no other's."""
+    model = licences.train(documents)
+    notices = spark.createDataFrame([
+        (1, "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+            "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."),
+        (2, "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+            "that the above\ncopyright notice and this permission notice appear in all copies."),
+        (3, "Distributed under the Boost Software License, Version 1.0."),
+        (4, "This program is made available under the terms of the Eclipse Public License 2.0"),
+        (5, "SPDX-License-Identifier: MIT"), (6, "loto " * 50_000 + "\nLicensed under CC BY-SA 4.0.")], "doc_id bigint, text string")
+    found = {r.doc_id: r.family for r in licences.licence_paragraphs(notices, model).collect()}
+    assert {i: found[i] for i in (1, 2, 5, 6)} == {1: "lgpl", 2: "isc", 5: "mit", 6: "cc"}
+    assert found.get(3, licences.UNKNOWN) == found.get(4, licences.UNKNOWN) == licences.UNKNOWN
+    assert licences.licence_paragraphs(notices.limit(0), licences.train(notices.limit(0))).count() == 0
