@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paidtrail.operators import (
+    alerts,
     attribution,
+    audiences,
     campaigns,
     forecast,
     funnel,
@@ -31,7 +33,9 @@ from paidtrail.operators import (
     journeys,
     paths,
     quality,
+    reach,
     revenue,
+    search_phrases,
     spend,
     traffic,
 )
@@ -594,3 +598,33 @@ def spend_by_ad_creative(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cost_per_lead_by_learning_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.cost_per_lead_by_learning_format(
         _mart(spark, tables_dir), _ads(spark, tables_dir), _leads(spark, tables_dir, full=True))
+
+
+# --- reach, audiences and alerts ------------------------------------------------
+
+def visitors_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each source's visitors per day, and answer every period from these."""
+    sketches = sinks.write_table(reach.daily_visitor_sketches(_sessions(spark, tables_dir)).hint("rebalance", "day"),
+                                 os.path.join(job_dir(spark, tables_dir, "visitors_any_period"), "daily_visitors"), ["day"])
+    return reach.visitors_any_period(sketches)
+
+
+def spend_and_traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reach.spend_and_traffic_cube(_sessions(spark, tables_dir, full=True), _ads(spark, tables_dir))
+
+
+def ad_audience_export(spark: SparkSession, tables_dir: str, recent_days: int = 30) -> DataFrame:
+    """Publish the audience of every visitor, and a list of visitor ids for each audience."""
+    folder = job_dir(spark, tables_dir, "ad_audience_export")
+    visitors = sinks.write_table(audiences.ad_audiences(_sessions(spark, tables_dir), _leads(spark, tables_dir), recent_days),
+                                 os.path.join(folder, "visitors"))
+    audiences.export_lists(visitors, os.path.join(folder, "lists"))
+    return visitors
+
+
+def search_phrase_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_phrases.search_phrase_performance(_sessions(spark, tables_dir, full=True), _leads(spark, tables_dir))
+
+
+def campaign_anomaly_alerts(spark: SparkSession, tables_dir: str, limit: float = 4) -> DataFrame:
+    return alerts.campaign_anomaly_alerts(_sessions(spark, tables_dir, full=True), _ads(spark, tables_dir, full=True), limit)
