@@ -34,8 +34,10 @@ from paidtrail.llm.toxicity import held_out
 #: Words found this often have vectors of their own; all others share ``SHARED`` classes.
 LEAST_COUNT, SHARED = 50, 31
 END = np.uint64(0xE4D)
-DIMENSIONS, NOISE, BATCH, RATE = 24, 4, 4096, 0.1
-_LOG_NOISE = np.float32(np.log(NOISE))
+DIMENSIONS, NOISE, BATCH, RATE = 24, 4, 4096, 0.17
+#: Noise groups that all tokens of a batch share.
+SHARED_NOISE = 64
+_LOG_NOISE, _LOG_SHARED = np.log(np.float32([NOISE, SHARED_NOISE]))
 #: Parts of the corpus after which vectors are averaged, and tokens to learn from at least: a
 #: smaller corpus is gone through several times.
 ROUNDS, LEAST_LEARNED = 2, 2_000_000
@@ -64,6 +66,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["code", "shared", "n"])
 
 
+def _sigmoid(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -35, 35)))
+
+
+def _in_order(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(rows)
+    return rows[order], gradients.take(order, 0)
+
+
 class Units:
     """Vectors of the units, of the groups they are dealt to, and of the contexts.
 
@@ -119,33 +130,45 @@ class Units:
 
     def learn(self, last: np.ndarray, before: np.ndarray, now: np.ndarray, random: np.random.Generator) -> None:
         """One step of noise-contrastive estimation, for the groups and within them."""
-        last, before = self.near + last, self.far + before
+        order = np.argsort(self.group[now], kind="stable")
+        last, before, now = self.near + last[order], self.far + before[order], now[order]
         context = self.vectors.take(last, 0) + self.vectors.take(before, 0)
+        group = self.group[now]
+        low, high = self.upto[self.edges[group]], self.upto[self.edges[group + 1]]
         to_context = np.zeros_like(context)
-        units, gradients = [], []
-        for truth in (now, self.size + self.group[now]):
-            group = self.group[truth]
-            low, high = self.upto[self.edges[group]], self.upto[self.edges[group + 1]]
-            for draw in range(NOISE + 1):
-                unit = truth
-                if draw:
-                    unit = np.searchsorted(self.upto, low + random.random(len(now)) * (high - low), side="right") - 1
-                out = self.vectors.take(unit, 0)
-                score = np.einsum("ij,ij->i", out, context) - self.noise[unit] - _LOG_NOISE
-                pull = ((draw == 0) - 1 / (1 + np.exp(-np.clip(score, -35, 35))))[:, None]
-                to_context += pull * out
-                units.append(unit)
-                gradients.append(pull * context)
+        changes = []
+
+        def compare(unit: np.ndarray, log_noise: np.float32, is_truth: bool) -> None:
+            out = self.vectors.take(unit, 0)
+            score = np.einsum("ij,ij->i", out, context) - self.noise[unit] - log_noise
+            pull = (is_truth - _sigmoid(score))[:, None]
+            np.add(to_context, pull * out, out=to_context)
+            changes.append((unit, pull * context))
+
+        compare(now, _LOG_NOISE, True)
+        compare(self.size + group, _LOG_SHARED, True)
+        for _ in range(NOISE):
+            # Tokens stand in the order of their groups, so sorting only trades noise within a group.
+            drawn = np.sort(low + random.random(len(now)) * (high - low))
+            compare(np.searchsorted(self.upto, drawn, side="right") - 1, _LOG_NOISE, False)
+        # All tokens share the noise of the groups, so that two matrix products do for it.
+        start, end = self.upto[self.size], self.upto[-1]
+        unit = np.searchsorted(self.upto, np.sort(start + random.random(SHARED_NOISE) * (end - start)), side="right") - 1
+        out = self.vectors.take(unit, 0)
+        pull = -_sigmoid(context @ out.T - self.noise[unit] - _LOG_SHARED)
+        to_context += pull @ out
+        changes.append((unit, pull.T @ context))
         to_context[:, -1] = 0
-        self._add(np.concatenate(units), np.concatenate(gradients))
-        self._add(last, to_context)
-        self._add(before, to_context)
+        self._add(*_in_order(*changes[0]))
+        for change in changes[1:]:
+            self._add(*change)
+        self._add(*_in_order(last, to_context))
+        self._add(*_in_order(before, to_context))
 
     def _add(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        order = np.argsort(rows)
-        rows = rows[order]
+        """Move the vectors of ``rows``, which ascend and may repeat."""
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, gradient = rows[first], np.add.reduceat(gradients.take(order, 0), first)
+        rows, gradient = rows[first], np.add.reduceat(gradients, first)
         self.squares[rows] += np.square(gradient).mean(1)
         self.vectors[rows] += RATE * gradient / np.sqrt(self.squares[rows])[:, None]
 
