@@ -25,6 +25,7 @@ from paidtrail.operators import (
     attribution,
     audiences,
     campaigns,
+    confidence,
     forecast,
     funnel,
     history,
@@ -628,3 +629,7 @@ def search_phrase_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def campaign_anomaly_alerts(spark: SparkSession, tables_dir: str, limit: float = 4) -> DataFrame:
     return alerts.campaign_anomaly_alerts(_sessions(spark, tables_dir, full=True), _ads(spark, tables_dir, full=True), limit)
+
+
+def campaign_roi_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return confidence.campaign_roi_confidence(_mart(spark, tables_dir), _ads(spark, tables_dir))
