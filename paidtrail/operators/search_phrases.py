@@ -28,28 +28,34 @@ def search_term(url: Column) -> Column:
 
 def phrases(term: Column) -> Column:
     """Distinct runs of one to three successive words of ``term``, in lower case."""
-    words = F.filter(F.split(F.lower(term), "[ -]"), lambda word: word != "")
-
-    def runs(length: int) -> Column:
+    def runs(words: Column, length: int) -> Column:
         return F.filter(F.transform(words, lambda _, i: F.slice(words, i + 1, length)), lambda run: F.size(run) == length)
 
-    return F.array_distinct(F.transform(F.concat(*map(runs, range(1, LONGEST + 1))), lambda run: F.array_join(run, " ")))
+    def joined(words: Column) -> Column:
+        return F.array_distinct(F.transform(F.concat(*[runs(words, n) for n in range(1, LONGEST + 1)]), lambda run: F.array_join(run, " ")))
+
+    # As the one element of an array, a term is split once, not again for each of its words.
+    return F.transform(F.array(F.filter(F.split(F.lower(term), "[ -]"), lambda word: word != "")), joined)[0]
 
 
 def search_phrase_performance(sessions_full: DataFrame, leads: DataFrame) -> DataFrame:
     """Visitors per phrase, and their leads, purchases and revenue at or after a visit with it.
 
-    Plan: only a visitor's first visit with a phrase matters.  An ordered scan from new to old gives it the running totals of
-    the leads since, so a visitor's phrases and leads are never paired.  Each term is cut into
-    phrases once per visitor.
+    Plan: visitors are counted from their distinct terms, brought together by visitor before they are cut into phrases.
+    Only visitors with leads need times, and of these only the first visit with a phrase matters.  An ordered scan from new
+    to old gives it the running totals of the leads since, so a visitor's phrases and leads are never paired.
     """
-    terms = sessions_full.where(F.col("visitor_id").isNotNull()) \
-        .groupBy("visitor_id", search_term(F.col("landing_page")).alias("term")).agg(F.min("visit_date").alias("at"))
-    reached = terms.select("visitor_id", "at", F.explode(phrases(F.col("term"))).alias("phrase")) \
-        .groupBy("visitor_id", "phrase").agg(F.min("at").alias("at"))
+    visits = sessions_full.where(F.col("visitor_id").isNotNull() & F.col("landing_page").contains("utm_term")) \
+        .select("visitor_id", search_term(F.col("landing_page")).alias("term"), F.col("visit_date").alias("at")).where("term <> ''")
+    phrase = F.explode(phrases(F.col("term"))).alias("phrase")
+    visitors = visits.select("visitor_id", "term").distinct().repartition("visitor_id") \
+        .select("visitor_id", phrase).distinct().groupBy("phrase").agg(F.count("*").alias("visitors"))
+
     lead_rows = leads.where(F.col("visitor_id").isNotNull()).dropDuplicates(["lead_id"]) \
-        .join(reached.select("visitor_id").distinct(), "visitor_id", "left_semi") \
         .select("visitor_id", F.col("created_at").alias("at"), "amount", "status_id")
+    reached = visits.join(lead_rows.select("visitor_id").distinct(), "visitor_id", "left_semi") \
+        .groupBy("visitor_id", "term").agg(F.min("at").alias("at")) \
+        .select("visitor_id", "at", phrase).groupBy("visitor_id", "phrase").agg(F.min("at").alias("at"))
     rows = reached.withColumn("is_visit", F.lit(1)) \
         .unionByName(lead_rows.withColumn("is_visit", F.lit(0)), allowMissingColumns=True) \
         .withColumn("newest_first", descending_time_key("at"))
@@ -59,7 +65,8 @@ def search_phrase_performance(sessions_full: DataFrame, leads: DataFrame) -> Dat
         "amounts": F.col("amount").isNotNull().cast("int"),
         "revenue": F.coalesce("amount", F.lit(0)),
     }
-    return ordered_scan(rows, ["visitor_id"], ["newest_first", "is_visit"], sums=totals).where("is_visit = 1") \
-        .groupBy("phrase").agg(
-            F.count("*").alias("visitors"), F.sum("leads").alias("leads"), F.sum("purchases").alias("purchases"),
-            F.when(F.sum("amounts") > 0, F.sum("revenue")).alias("revenue"))
+    won = ordered_scan(rows, ["visitor_id"], ["newest_first", "is_visit"], sums=totals).where("is_visit = 1") \
+        .groupBy("phrase").agg(*[F.sum(name).alias(name) for name in totals])
+    return visitors.join(won, "phrase", "left").select(
+        "phrase", "visitors", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("leads", "purchases")],
+        F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue"))

@@ -12,11 +12,12 @@ so per-visitor row numbers, lags and running totals are computed differently:
    carried totals form a table of at most 2 x ``chunks`` rows, which is
    broadcast back: its size is bounded by the slice count, not by the data.
 
-The slice number is read once and frozen with a reliable ``checkpoint()`` into
-the session's checkpoint folder.  Without that, the two branches that use it
+The rows are stored once with their slice number, as compressed columns in the
+session's checkpoint folder.  Without that, the two branches that use the number
 (the windows and the boundary totals) could each read the range shuffle in a
 different way (adaptive execution coalesces or localises shuffle reads per
-consumer), and ``spark_partition_id`` would then disagree between them.
+consumer), and ``spark_partition_id`` would then disagree between them.  Only the
+caller's columns are shuffled and stored; what is derived from them comes after.
 
 The order is ascending with NULLs last on each listed column.  Callers encode a
 descending order by ordering on a transformed column (for example
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paidtrail.functions.predicates import null_last_key
-from paidtrail.session import checkpoint_dir
+from paidtrail.llm.storage import stored
 
 _G, _O, _C = "_seq_group", "_seq_order", "_seq_chunk"
 _FIRST, _LAST, _N, _RN = "_seq_first", "_seq_last", "_seq_n", "_seq_rn"
@@ -63,14 +64,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     n = chunks or default_chunks(df)
     src = {name: f"_seq_src_{i}" for i, name in enumerate([*sums, *maxes, *mins])}
 
-    base = df.withColumn(_G, F.struct(*[F.col(k) for k in keys])) \
-             .withColumn(_O, F.struct(*null_last_key(*order)))
-    for name, expr in {**sums, **maxes, **mins}.items():
-        base = base.withColumn(src[name], expr)
-
-    checkpoint_dir(df.sparkSession)
-    ranged = base.repartitionByRange(n, F.col(_G), F.col(_O)) \
-        .withColumn(_C, F.spark_partition_id()).checkpoint(eager=True)
+    group, position = F.struct(*[F.col(k) for k in keys]), F.struct(*null_last_key(*order))
+    ranged = stored(df.repartitionByRange(n, group, position).withColumn(_C, F.spark_partition_id())) \
+        .withColumns({_G: group, _O: position, **{src[name]: expr for name, expr in {**sums, **maxes, **mins}.items()}})
 
     # Within each slice: an ordinary window over (slice, group).
     w = Window.partitionBy(_C, _G).orderBy(_O)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paidtrail.operators import alerts, audiences, reach, search_phrases
+from paidtrail.operators.sequence import ordered_scan as scan
 from paidtrail.sources import sinks
 
 START = dt.datetime(2025, 11, 28)
@@ -104,3 +105,13 @@ def test_alerts_need_a_full_history(spark):
     sessions = spark.createDataFrame([visit(str(i), dt.datetime.combine(days[28], dt.time(9))) for i in range(5)], FULL)
     found = {tuple(r) for r in alerts.campaign_anomaly_alerts(sessions, ads).collect()}
     assert found == {(days[29], "vk", "cpc", "a", "cost", 105, 100.0, 0.0), (days[28], "vk", "cpc", "a", "visits", 5, 0.0, 0.0)}
+
+
+def test_only_visitors_with_leads_are_put_in_order(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(search_phrases, "ordered_scan", lambda rows, *args, **sums: ordered.append(rows) or scan(rows, *args, **sums))
+    sessions = spark.createDataFrame([visit(v, START, page="/?utm_term=Learn-python") for v in ("a", "b", "c")], FULL)
+    leads = spark.createDataFrame([("1", "b", START, None, 142)], "lead_id string, visitor_id string, created_at timestamp_ntz, amount bigint, status_id int")
+    found = search_phrases.search_phrase_performance(sessions, leads).collect()
+    assert {tuple(r) for r in found} == {(phrase, 3, 1, 1, None) for phrase in ("learn", "python", "learn python")}
+    assert {r.visitor_id for r in ordered[0].collect()} == {"b"}

@@ -7,6 +7,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paidtrail.llm.storage import stored as store
+from paidtrail.operators import sequence
 from paidtrail.operators.sequence import ordered_scan
 
 
@@ -31,3 +33,12 @@ def test_hot_group_matches_window_and_spans_slices(spark):
     slices = df.repartitionByRange(8, F.struct("key"), F.struct(F.col("t").isNull(), "t", "id")) \
         .where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
     assert slices > 1
+
+
+def test_only_the_given_columns_are_stored(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sequence, "stored", lambda rows: kept.append(rows.columns) or store(rows))
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "key string, t int")
+    found = ordered_scan(rows, ["key"], ["t"], sums={"total": F.col("t")}, lags={"before": "t"})
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 1, None), ("a", 2, 3, 1), ("b", 3, 3, None)}
+    assert [len(columns) for columns in kept] == [3]  # The slice number is the third.
