@@ -21,6 +21,13 @@ from paidtrail.functions import is_paid
 FEED_HOME_SOURCE = {"vk_ads": "vk", "ya_ads": "yandex"}
 
 
+def visits_without_texts(sessions_full: DataFrame) -> DataFrame:
+    """The visit log with 64-bit codes in place of landing pages and contents.
+
+    Enough to tell repeated rows apart, and much less to shuffle than the texts."""
+    return sessions_full.withColumns({name: F.xxhash64(name) for name in ("landing_page", "content")})
+
+
 def sessions_deduplicated(sessions_full: DataFrame) -> DataFrame:
     """One row per distinct visit row over all seven columns."""
     return sessions_full.distinct()
@@ -39,15 +46,21 @@ def first_visit_per_visitor(sessions: DataFrame, name: str = "first_visit_date")
 
 def sessions_quality_report(sessions_full: DataFrame) -> DataFrame:
     """Daily profile of the visit log: volume, missing ids and mediums, repeats."""
-    cols = sessions_full.columns
-    distinct_rows = sessions_full.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return distinct_rows.groupBy(F.to_date("visit_date").alias("visit_date")).agg(
+    # One shuffle brings a visitor's day together; repeats and visitors are both counted there.
+    visits = visits_without_texts(sessions_full).withColumn("_day", F.to_date("visit_date"))
+    distinct_rows = visits.repartition("visitor_id", "_day").groupBy(*visits.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    visitor_days = distinct_rows.groupBy("visitor_id", "_day").agg(
+        F.sum("_copies").alias("_copies"),
+        F.sum(F.when(F.col("medium").isNull(), F.col("_copies"))).alias("_null_medium"),
+        F.sum(F.when(is_paid("medium"), F.col("_copies"))).alias("_paid"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("_repeated"))
+    return visitor_days.groupBy(F.col("_day").alias("visit_date")).agg(
         F.sum("_copies").alias("row_count"),
-        F.count_distinct("visitor_id").alias("distinct_visitors"),
+        F.count("visitor_id").alias("distinct_visitors"),
         F.coalesce(F.sum(F.when(F.col("visitor_id").isNull(), F.col("_copies"))), F.lit(0)).alias("null_visitor_rows"),
-        F.coalesce(F.sum(F.when(F.col("medium").isNull(), F.col("_copies"))), F.lit(0)).alias("null_medium_rows"),
-        F.coalesce(F.sum(F.when(is_paid("medium"), F.col("_copies"))), F.lit(0)).alias("paid_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"))
+        F.coalesce(F.sum("_null_medium"), F.lit(0)).alias("null_medium_rows"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).alias("paid_rows"),
+        F.sum("_repeated").alias("repeated_rows"))
 
 
 def leads_quality_report(leads_full: DataFrame, sessions: DataFrame) -> DataFrame:
