@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paidtrail.functions.calendar import week_monday
+from paidtrail.operators.quality import visits_without_texts
 
 #: Sketches of 2^14 registers: a standard error of 0.8 %, so that 5 % is six of them.
 SKETCH_BITS = 14
@@ -63,28 +66,43 @@ def spend_and_traffic_cube(sessions_full: DataFrame, ads: DataFrame) -> DataFram
     Time levels are all, month, week and day; channel levels are all, source, medium and campaign.  Repeated visit
     rows count once, spend rows all count.  NULL tags are groups of their own; tags finer than the level are NULL.
 
-    Plan: visits shrink to a row per day, campaign and visitor, and spend to one per day and campaign, before the
-    grouping sets multiply them.
+    Plan: a visitor is counted at the first of their days and campaigns in each group, so that visitors add up like
+    visits do.  With a visitor's rows together, one ordering per time level finds these.  All levels then come from one row
+    per day and campaign. 
     """
     tags = ["utm_source", "utm_medium", "utm_campaign"]
-    visits = sessions_full.distinct().groupBy(
-        F.to_date("visit_date").alias("day"), *[F.col(tag[4:]).alias(tag) for tag in tags], "visitor_id") \
-        .agg(F.count("*").alias("visits"))
+    periods, channels = ["month", "week", "day"], ["all", "source", "medium", "campaign"]
+    visits = visits_without_texts(sessions_full).withColumn("day", F.to_date("visit_date")) \
+        .withColumnsRenamed({tag[4:]: tag for tag in tags}) \
+        .repartition("visitor_id", "day", *tags).distinct() \
+        .groupBy("visitor_id", "day", *tags).agg(F.count("*").alias("visits")) \
+        .withColumns({"month": F.trunc("day", "month"), "week": week_monday("day")})
+    firsts = {}
+    for period in ["all", *periods]:
+        order = [*[p for p in periods if p == period], *tags]
+        visits = visits.withColumn("before", F.lag(F.struct(*order)).over(Window.partitionBy("visitor_id").orderBy(*order)))
+        for n, channel in enumerate(channels):
+            group = order[:len(order) - len(tags) + n]
+            again = reduce(Column.__and__, [F.col("before")[c].eqNullSafe(F.col(c)) for c in group], F.col("before").isNotNull())
+            firsts[f"{period}_{channel}"] = F.count_if(F.col("visitor_id").isNotNull() & ~F.col(f"{period}_{channel}"))
+            visits = visits.withColumn(f"{period}_{channel}", again)
+        visits = visits.drop("before")
+    visits = visits.groupBy("day", *tags).agg(F.sum("visits").alias("visits"), *[n.alias(name) for name, n in firsts.items()])
     spend = ads.groupBy(F.col("campaign_date").alias("day"), *tags).agg(F.sum("daily_spent").alias("cost"))
     rows = visits.unionByName(spend, allowMissingColumns=True) \
         .withColumns({"month": F.trunc("day", "month"), "week": week_monday("day")})
 
-    periods, channels = ["month", "week", "day"], [tags[:n] for n in range(4)]
-    sets = [[F.col(c) for c in [*period, *channel]] for period in ([], *[[p] for p in periods]) for channel in channels]
+    sets = [[F.col(c) for c in [*period, *tags[:n]]] for period in ([], *[[p] for p in periods]) for n in range(4)]
 
     def level(names: dict[str, str]):
         """Name of the first column that the row's grouping set holds."""
         return F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(name)) for c, name in names.items()], F.lit("all"))
 
+    of_level = F.coalesce(*[F.when(F.concat_ws("_", "time_level", "channel_level") == name, F.col(name)) for name in firsts], F.lit(0))
     return rows.groupingSets(sets, *periods, *tags).agg(
         level({p: p for p in periods}).alias("time_level"),
         level({"utm_campaign": "campaign", "utm_medium": "medium", "utm_source": "source"}).alias("channel_level"),
         F.coalesce(F.sum("visits"), F.lit(0)).alias("visits"),
-        F.count_distinct("visitor_id").alias("visitors"),
         F.sum("cost").alias("total_cost"),
-    ).select("time_level", F.coalesce(*periods).alias("period_start"), "channel_level", *tags, "visits", "visitors", "total_cost")
+        *[F.sum(name).alias(name) for name in firsts],
+    ).select("time_level", F.coalesce(*periods).alias("period_start"), "channel_level", *tags, "visits", of_level.alias("visitors"), "total_cost")

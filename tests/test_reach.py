@@ -107,6 +107,23 @@ def test_alerts_need_a_full_history(spark):
     assert found == {(days[29], "vk", "cpc", "a", "cost", 105, 100.0, 0.0), (days[28], "vk", "cpc", "a", "visits", 5, 0.0, 0.0)}
 
 
+def test_every_level_of_the_cube_counts_each_visitor_once(spark):
+    pick = random.Random(7)
+    rows = [visit(pick.choice([None, *"abcdefgh"]), START + dt.timedelta(days=pick.randrange(40)), pick.choice(["vk", None]),
+                  pick.choice(["cpc", None]), pick.choice(["a", "b"])) for _ in range(400)]
+    cube = reach.spend_and_traffic_cube(spark.createDataFrame(rows, FULL), spark.createDataFrame([], ADS))
+    starts = {"all": lambda d: None, "month": lambda d: d.replace(day=1), "week": lambda d: d - dt.timedelta(days=d.weekday()), "day": lambda d: d}
+    expected = {}
+    for visitor, at, _, *tags, _ in rows:
+        for time_level, start in starts.items():
+            for n, channel_level in enumerate(["all", "source", "medium", "campaign"]):
+                key = (time_level, start(at.date()), channel_level, *tags[:n], *[None] * (3 - n))
+                expected.setdefault(key, set()).add(visitor)
+    assert {tuple(r)[:6]: r.visitors for r in cube.collect()} == {key: len(found - {None}) for key, found in expected.items()}
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "visitor_id" in line]
+
+
 def test_only_visitors_with_leads_are_put_in_order(spark, monkeypatch):
     ordered = []
     monkeypatch.setattr(search_phrases, "ordered_scan", lambda rows, *args, **sums: ordered.append(rows) or scan(rows, *args, **sums))
