@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paidtrail.operators.quality import visits_without_texts
+
 _CAMPAIGN = ["utm_source", "utm_medium", "utm_campaign"]
 #: Days before a date that its pattern is taken from.
 HISTORY = 28
@@ -26,7 +28,7 @@ def campaign_anomaly_alerts(sessions_full: DataFrame, ads_full: DataFrame, limit
     """
     spend = ads_full.where(" and ".join(f"{tag} is not null" for tag in _CAMPAIGN)).distinct() \
         .groupBy(*_CAMPAIGN, F.col("campaign_date").alias("alert_date")).agg(F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("cost"))
-    visits = sessions_full.distinct().groupBy(
+    visits = visits_without_texts(sessions_full).where("source is not null and medium is not null and campaign is not null").distinct().groupBy(
         *[F.col(tag[4:]).alias(tag) for tag in _CAMPAIGN], F.to_date("visit_date").alias("alert_date")).agg(F.count("*").alias("visits"))
     days = spend.groupBy(*_CAMPAIGN).agg(F.min("alert_date").alias("first"), F.max("alert_date").alias("last")) \
         .select(*_CAMPAIGN, F.explode(F.sequence("first", "last")).alias("alert_date"))
