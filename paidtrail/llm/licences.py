@@ -11,13 +11,14 @@ others, and the cut-offs are those that best keep the families it has never seen
 Scanning uses DataFrame functions only.  Only documents that hold one of the words that tell notices from
 ordinary text are cut up.  Single lines are judged, and so are paragraphs between blank lines, their wrapped lines joined:
 full licence texts and file headers rarely fit one line.  A paragraph counts when none of its lines is a confirmed notice
-by itself.  Null and empty texts have no notices; repeated documents have theirs each.  Without documents there is
+of the same family by itself.  Null and empty texts have no notices; repeated documents have theirs each.  Without documents there is
 nothing to tell notices from, and the model names the family of any text that holds such a word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -156,15 +157,20 @@ class LicenceModel:
     least_shared: float
 
 
-def _telling_words(ordinary: list[set[str]]) -> list[str]:
-    """Few words, rare in ordinary lines, of which every template has one."""
-    waiting = [set(_words(text)) for texts in TEMPLATES.values() for text in texts]
-    common = {word: sum(word in line for line in ordinary) for word in set().union(*waiting)}
+def _telling_words(ordinary: list[set[str]], least_shared: float) -> list[str]:
+    """Few words, rare in ordinary lines, of which any text has one that shares enough words with a template.
+
+    Such a text may lack some words of the template, so the template needs one telling word more than that.
+    """
+    left = [set(_words(text)) for texts in TEMPLATES.values() for text in texts]
+    needed = [1 + sum(n / len(words) >= least_shared for n in range(len(words))) for words in left]
+    common = {word: sum(word in line for line in ordinary) for word in set().union(*left)}
     chosen = []
-    while waiting:
-        covers = {word: sum(word in template for template in waiting) for word in set().union(*waiting)}
+    while any(needed):
+        covers = Counter(word for words, n in zip(left, needed) if n for word in words)
         chosen.append(max(covers, key=lambda w: (len(w) > 2, covers[w] / (1 + common[w]) ** 2, w)))
-        waiting = [template for template in waiting if chosen[-1] not in template]
+        needed = [max(n - (chosen[-1] in words), 0) for words, n in zip(left, needed)]
+        left = [words - {chosen[-1]} for words in left]
     return chosen
 
 
@@ -214,7 +220,7 @@ def train(documents: DataFrame) -> LicenceModel:
     weights = _fit(features[cells[:, 0]], cells[:, 1], total, none + 1)
     kept = np.flatnonzero(np.abs(weights[:-1]).max(1) > 1e-6)
     return LicenceModel(classes, weights[-1].astype(float).tolist(), {vocabulary[i]: weights[i].astype(float).round(5).tolist() for i in kept},
-                        _telling_words([set(words) for words in ordinary]), float(probability), float(shared))
+                        _telling_words([set(words) for words in ordinary], float(shared)), float(probability), float(shared))
 
 
 def licence_paragraphs(documents: DataFrame, model: LicenceModel) -> DataFrame:
@@ -280,10 +286,12 @@ def licence_paragraphs(documents: DataFrame, model: LicenceModel) -> DataFrame:
     notices = scored.withColumns({"probability": probability, "shared": shared}).select(
         "doc_id", "row", "paragraph", "whole", "line", "guess", "probability", "shared", sure.alias("sure"))
     together = Window.partitionBy("row", "paragraph")
+    alike = Window.partitionBy("row", "paragraph", "guess")
     return notices.withColumn("sure_line", F.max(F.col("sure") & ~F.col("whole")).over(together)) \
+        .withColumn("sure_alike", F.max(F.col("sure") & ~F.col("whole")).over(alike)) \
         .withColumn("sure_whole", F.max(F.col("sure") & F.col("whole")).over(together)) \
         .withColumn("any_line", F.max(~F.col("whole")).over(together)) \
-        .where(F.when(F.col("whole"), ~F.col("sure_line") & (F.col("sure") | ~F.col("any_line")))
+        .where(F.when(F.col("whole"), (F.col("sure") & ~F.col("sure_alike")) | ~F.col("any_line"))
                .otherwise(F.col("sure_line") | ~F.col("sure_whole"))) \
         .select("doc_id", "line", F.when(F.col("sure"), F.col("guess")).otherwise(UNKNOWN).alias("family"),
                 "probability", "shared")

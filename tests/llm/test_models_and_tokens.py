@@ -142,3 +142,10 @@ def test_relatives_of_known_licences(spark, documents):
     assert {i: found[i] for i in (1, 2, 5, 6)} == {1: "lgpl", 2: "isc", 5: "mit", 6: "cc"}
     assert found.get(3, licences.UNKNOWN) == found.get(4, licences.UNKNOWN) == licences.UNKNOWN
     assert licences.licence_paragraphs(notices.limit(0), licences.train(notices.limit(0))).count() == 0
+
+
+def test_notices_that_lack_words_of_their_template(spark, documents):
+    """Whichever words a notice lacks, if it shares enough with a template it is looked at."""
+    model = licences.train(documents)
+    for template in (set(licences._words(text)) for texts in licences.TEMPLATES.values() for text in texts):
+        assert len(template - set(model.telling)) / len(template) < model.least_shared
