@@ -52,10 +52,12 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet folder (or file) read as an unbounded stream in file order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(_stream_path(spark, path))
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet folder (or file) read as an unbounded stream in file order.
+
+    All files that have arrived since the last run make one batch.  Each batch writes the
+    stored tables anew, so a batch per file would cost the square of the number of files."""
+    return spark.readStream.schema(schema).parquet(_stream_path(spark, path))
 
 
 def _run(stream_writer, checkpoint: str) -> None:

@@ -3,6 +3,7 @@ from their checkpoint, and ignore redelivered batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -132,3 +133,22 @@ def test_stores_take_in_grown_and_late_inputs(spark, odd_tables, tmp_path):
         assert len(merged) == len(ads) and {(r[0], r[1], r[6]) for r in merged} == ads
         assert_same(spark_rows(jobs.attribution_mart_incremental_refresh(spark, tables)),
                     spark_rows(jobs.last_paid_click(spark, tables)), label="mart")
+
+
+def _files(spark, folder, rows: list[tuple], schema) -> str:
+    """Each row in a file of its own."""
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
+VISITS = [(visitor, dt.datetime(2026, 1, day), "vk", "cpc", "a") for visitor, day in (("a", 2), ("b", 2), ("a", 1))]
+LEADS = [("a", "1", dt.datetime(2026, 1, 3), 5, None, 142)]
+
+
+def test_waiting_files_make_one_batch_of_the_funnel(spark, tmp_path):
+    """A batch per file would write the growing state once for each file."""
+    visits, leads = _files(spark, tmp_path / "s", VISITS, schemas.SESSIONS_CORE), _files(spark, tmp_path / "l", LEADS, schemas.LEADS_CORE)
+    funnel = stream_jobs.streaming_campaign_daily_funnel(spark, visits, leads, str(tmp_path / "job"))
+    assert [tuple(r) for r in funnel.collect()] == [(dt.date(2026, 1, 2), "vk", "cpc", "a", 2, 1, 1, 5)]
+    assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
