@@ -152,3 +152,10 @@ def test_waiting_files_make_one_batch_of_the_funnel(spark, tmp_path):
     funnel = stream_jobs.streaming_campaign_daily_funnel(spark, visits, leads, str(tmp_path / "job"))
     assert [tuple(r) for r in funnel.collect()] == [(dt.date(2026, 1, 2), "vk", "cpc", "a", 2, 1, 1, 5)]
     assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
+
+
+def test_waiting_files_make_one_batch_of_visitors(spark, tmp_path):
+    visits = _files(spark, tmp_path / "s", VISITS, schemas.SESSIONS_CORE)
+    found = stream_jobs.streaming_visitors_by_date(spark, visits, str(tmp_path / "job"))
+    assert {tuple(r) for r in found.collect()} == {(dt.date(2026, 1, 1), 1), (dt.date(2026, 1, 2), 2)}
+    assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
