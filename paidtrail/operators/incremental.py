@@ -52,6 +52,18 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
+def _as_visits(mart_rows: DataFrame) -> DataFrame:
+    """The visits of mart rows, as columns of the visit log."""
+    return mart_rows.select(
+        "visitor_id", "visit_date", F.col("utm_source").alias("source"),
+        F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
+
+
+def best_visits(visits: DataFrame, organic: str = ORGANIC_MEDIUM) -> DataFrame:
+    """The one visit per visitor that can enter the mart.  Merging these rows equals merging ``visits``."""
+    return _as_visits(pick_visit_per_visitor(paid_visits(visits, organic), latest=True))
+
+
 def merge_batch(mart: DataFrame, lead_store: DataFrame, visits: DataFrame, leads: DataFrame,
                 organic: str = ORGANIC_MEDIUM) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply one batch of visit rows and lead rows (core columns) to the stored state.
@@ -60,19 +72,14 @@ def merge_batch(mart: DataFrame, lead_store: DataFrame, visits: DataFrame, leads
     new_rows are the mart rows of the touched visitors before and after the
     batch, for callers that maintain roll-ups of the mart incrementally.
     """
-    batch_best = pick_visit_per_visitor(paid_visits(visits, organic), latest=True)
+    batch_best = best_visits(visits, organic)
     lead_rows = leads.select(*LEAD_STORE_COLUMNS)
     new_store = lead_store.unionByName(lead_rows).dropDuplicates(["lead_id"])
 
     touched = batch_best.select("visitor_id").unionByName(
         lead_rows.where(F.col("visitor_id").isNotNull()).select("visitor_id")).distinct()
     old_rows = mart.join(touched, _null_safe_keys(mart, touched, ["visitor_id"]), "left_semi")
-    stored_visits = old_rows.select(
-        "visitor_id", "visit_date", F.col("utm_source").alias("source"),
-        F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
-    candidates = stored_visits.unionByName(batch_best.select(
-        "visitor_id", "visit_date", F.col("utm_source").alias("source"),
-        F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign")))
+    candidates = _as_visits(old_rows).unionByName(batch_best)
     chosen = pick_visit_per_visitor(candidates, latest=True).select(*VISIT_OUT)
     their_leads = new_store.join(touched, "visitor_id", "left_semi")
     new_rows = attach_first_lead(chosen, their_leads).select(*MART_COLUMNS)

@@ -87,16 +87,22 @@ def _mart_state(store: SnapshotStore, spark: SparkSession, with_funnel: bool):
 
 def apply_attribution_batch(store: SnapshotStore, batch_id: int, visits: DataFrame, leads: DataFrame,
                             with_funnel: bool = False) -> None:
-    """Merge one batch into the stored mart (and funnel state) and commit it as ``batch_id``."""
+    """Merge one batch into the stored mart (and funnel state) and commit it as ``batch_id``.
+
+    The merge reads its inputs several times, so they are kept: of the visits only each visitor's best one."""
     if store.is_committed(batch_id):
         return
     spark = visits.sparkSession
+    visits, leads = incremental.best_visits(visits).persist(), leads.persist()
     mart, lead_store, funnel = _mart_state(store, spark, with_funnel)
     new_mart, new_leads, old_rows, new_rows = incremental.merge_batch(mart, lead_store, visits, leads)
+    new_rows.persist()
     tables = {"mart": new_mart, "leads": new_leads}
     if with_funnel:
         tables["funnel"] = incremental.apply_funnel_delta(funnel, old_rows, new_rows)
     store.commit(batch_id, tables)
+    for kept in (visits, leads, new_rows):
+        kept.unpersist()
 
 
 def attribution_mart_incremental_refresh(spark: SparkSession, sessions: DataFrame, leads: DataFrame,
@@ -125,11 +131,9 @@ def streaming_attribution(spark: SparkSession, sessions_path: str, leads_path: s
                      read_stream(spark, leads_path, schemas.LEADS_CORE))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         visits = batch.where(F.col("_kind") == 0).select(*[f.name for f in schemas.SESSIONS_CORE.fields])
         leads = batch.where(F.col("_kind") == 1).select(*[f.name for f in schemas.LEADS_CORE.fields])
         apply_attribution_batch(store, batch_id, visits, leads, with_funnel)
-        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(each_batch), os.path.join(root, "checkpoint"))
     return store

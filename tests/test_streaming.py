@@ -159,3 +159,13 @@ def test_waiting_files_make_one_batch_of_visitors(spark, tmp_path):
     found = stream_jobs.streaming_visitors_by_date(spark, visits, str(tmp_path / "job"))
     assert {tuple(r) for r in found.collect()} == {(dt.date(2026, 1, 1), 1), (dt.date(2026, 1, 2), 2)}
     assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
+
+
+def test_a_batch_is_merged_by_each_visitors_best_visit(spark, tmp_path, monkeypatch):
+    merged = []
+    merge = incremental.merge_batch
+    monkeypatch.setattr(incremental, "merge_batch", lambda *given: merged.append(given[2].collect()) or merge(*given))
+    visits, leads = _files(spark, tmp_path / "s", VISITS, schemas.SESSIONS_CORE), _files(spark, tmp_path / "l", LEADS, schemas.LEADS_CORE)
+    mart = stream_jobs.streaming_last_paid_click(spark, visits, leads, str(tmp_path / "job"))
+    assert {(r.visitor_id, r.visit_date.day, r.lead_id) for r in mart.collect()} == {("a", 2, "1"), ("b", 2, None)}
+    assert [sorted(map(tuple, rows)) for rows in merged] == [VISITS[:2]]
