@@ -169,3 +169,11 @@ def test_a_batch_is_merged_by_each_visitors_best_visit(spark, tmp_path, monkeypa
     mart = stream_jobs.streaming_last_paid_click(spark, visits, leads, str(tmp_path / "job"))
     assert {(r.visitor_id, r.visit_date.day, r.lead_id) for r in mart.collect()} == {("a", 2, "1"), ("b", 2, None)}
     assert [sorted(map(tuple, rows)) for rows in merged] == [VISITS[:2]]
+
+
+def test_waiting_files_make_one_batch_of_spend(spark, tmp_path):
+    spend_rows = [(dt.date(2026, 1, 1), "vk", "cpc", "a", cost) for cost in (1, 2, 3)]
+    feeds = {feed: _files(spark, tmp_path / feed, spend_rows, schemas.ADS_CORE) for feed in schemas.AD_FEEDS}
+    found = stream_jobs.streaming_campaign_daily_spend(spark, feeds, str(tmp_path / "job"))
+    assert {(r.feed, r.total_cost) for r in found.collect()} == {("vk_ads", 6), ("ya_ads", 6)}
+    assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
