@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from paidtrail.functions import is_paid, is_purchase
 from paidtrail.functions.calendar import duration, elapsed
 from paidtrail.operators.attribution import visits_with_leads
+from paidtrail.operators.quality import visits_without_texts
 from paidtrail.operators.sequence import ordered_scan
 
 # The chain solver runs in Python workers; ship this module's code with the task
@@ -216,7 +217,7 @@ def markov_transitions(sessions_full: DataFrame, leads: DataFrame, purchase_stat
     conv = leads.where(F.col("visitor_id").isNotNull() & F.coalesce(is_purchase("status_id", purchase_status),
                                                                       F.lit(False))) \
         .groupBy("visitor_id").agg(F.min("created_at").alias("_conv_at"))
-    visits = sessions_full.where(is_paid("medium") & F.col("visitor_id").isNotNull()).distinct() \
+    visits = visits_without_texts(sessions_full.where(is_paid("medium") & F.col("visitor_id").isNotNull())).distinct() \
         .select("visitor_id", "visit_date", "source", "medium") \
         .join(conv, "visitor_id", "left") \
         .where(F.col("_conv_at").isNull() | (F.col("visit_date") <= F.col("_conv_at")))
@@ -228,7 +229,7 @@ def markov_transitions(sessions_full: DataFrame, leads: DataFrame, purchase_stat
         F.when(first, F.lit(None)).otherwise(F.col("_prev_source")).alias("from_source"),
         F.when(first, F.lit(None)).otherwise(F.col("_prev_medium")).alias("from_medium"),
         F.lit("channel").alias("to_kind"), F.col("source").alias("to_source"), F.col("medium").alias("to_medium"))
-    last = visits.groupBy("visitor_id").agg(
+    last = seq.groupBy("visitor_id").agg(
         F.max(F.struct("visit_date", "source", "medium")).alias("_last"),
         F.max(F.col("_conv_at").isNotNull()).alias("_converted"))
     ends = last.select(

@@ -144,3 +144,11 @@ def test_approx_funnel_and_percentile_within_budget(odd):
         target = -(-9 * n // 10)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.days_to_lead]
         assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0)
+
+
+def test_path_ends_come_from_the_ordered_visits(spark):
+    """The visit log is read and freed of repeats only once."""
+    sessions = spark.createDataFrame([("a", T0, "/", "vk", "cpc", "x", None)], schemas.SESSIONS_FULL)
+    steps = paths.markov_transitions(sessions, spark.createDataFrame([], schemas.LEADS_CORE))
+    assert {(r.from_kind, r.to_kind, r.n) for r in steps.collect()} == {("start", "channel", 1), ("channel", "null", 1)}
+    assert "landing_page" not in steps._jdf.queryExecution().optimizedPlan().toString()
