@@ -14,6 +14,7 @@ and must still count, so the state is kept rather than aged out.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,46 +154,59 @@ def streaming_campaign_daily_funnel(spark: SparkSession, sessions_path: str, lea
 
 # --- keyed aggregates -------------------------------------------------------------------
 
-def _keyed_aggregate_stream(spark: SparkSession, aggregated: DataFrame, keys: list[str], root: str) -> DataFrame:
-    """Run a streaming aggregation in update mode, upserting each batch's changed
-    groups into the stored table; returns the stored table."""
+def _merge_stream(spark: SparkSession, stream: DataFrame, merge, root: str) -> DataFrame:
+    """Merge each batch of ``stream`` into the stored tables; returns the stored ``table``.
+
+    ``merge(store, batch)`` gives the tables to store.  What earlier batches brought is read from the store, so
+    the stream itself keeps no state: nothing grows in the executors' memory, whatever state store the session has."""
     store = SnapshotStore(spark, os.path.join(root, "state"))
-    empty = spark.createDataFrame([], aggregated.schema)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        current = _or(store.read("table"), empty)
-        # The upsert reads the batch twice; unpersisted, each read would run the stateful stages again.
-        batch.persist()
-        store.commit(batch_id, {"table": upsert(current, batch, keys)})
-        batch.unpersist()
+        if not store.is_committed(batch_id):
+            store.commit(batch_id, merge(store, batch))
 
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(each_batch), os.path.join(root, "checkpoint"))
-    return _or(store.read("table"), empty)
+    _run(stream.writeStream.foreachBatch(each_batch), os.path.join(root, "checkpoint"))
+    return store.read("table")
 
 
 def streaming_visitors_by_date(spark: SparkSession, sessions_path: str, root: str) -> DataFrame:
     """Distinct visitors per calendar date from the visit stream.
 
-    The stream keeps one state entry per (date, visitor) seen, so a late visit
-    still updates its own date and a repeated one changes nothing."""
-    visits = read_stream(spark, sessions_path, schemas.SESSIONS_CORE)
-    per_date = visits.select(F.to_date("visit_date").alias("visit_date"), "visitor_id") \
-        .dropDuplicates(["visit_date", "visitor_id"]) \
-        .groupBy("visit_date").agg(F.count("visitor_id").alias("count_visitors"))
-    return _keyed_aggregate_stream(spark, per_date, ["visit_date"], root)
+    Each batch stores the (date, visitor) pairs that are new with it, so a late visit still updates its own
+    date and a repeated one changes nothing."""
+    visits = read_stream(spark, sessions_path, schemas.SESSIONS_CORE) \
+        .select(F.to_date("visit_date").alias("visit_date"), "visitor_id")
+    kept = []
+
+    def merge(store: SnapshotStore, batch: DataFrame) -> dict[str, DataFrame]:
+        pairs, seen, table = batch.distinct(), store.read_all("visitors"), store.read("table")
+        if seen is not None:
+            pairs = pairs.join(seen, _null_safe(pairs, seen, ["visit_date", "visitor_id"]), "left_anti")
+        kept.append(pairs.persist())
+        counts = pairs.groupBy("visit_date").agg(F.count("visitor_id").alias("count_visitors"))
+        if table is not None:
+            counts = counts.unionByName(table).groupBy("visit_date").agg(F.sum("count_visitors").alias("count_visitors"))
+        return {"visitors": pairs, "table": counts}
+
+    table = _merge_stream(spark, visits, merge, root)
+    for pairs in kept:
+        pairs.unpersist()
+    return _or(table, spark.createDataFrame([], "visit_date date, count_visitors bigint"))
 
 
 def streaming_campaign_daily_spend(spark: SparkSession, feed_paths: dict[str, str], root: str) -> DataFrame:
     """Spend per feed, date and campaign from the spend feeds read as streams."""
     frames = [read_stream(spark, path, schemas.ADS_CORE).select(F.lit(feed).alias("feed"), "*")
               for feed, path in feed_paths.items()]
-    stream = frames[0]
-    for frame in frames[1:]:
-        stream = stream.unionByName(frame)
-    per_key = stream.groupBy(*SPEND_KEYS).agg(F.sum("daily_spent").alias("total_cost"))
-    table = _keyed_aggregate_stream(spark, per_key, SPEND_KEYS, root)
+    stream = reduce(DataFrame.unionByName, frames).withColumnRenamed("daily_spent", "total_cost")
+
+    def merge(store: SnapshotStore, batch: DataFrame) -> dict[str, DataFrame]:
+        table = store.read("table")
+        costs = batch if table is None else batch.unionByName(table)
+        return {"table": costs.groupBy(*SPEND_KEYS).agg(F.sum("total_cost").alias("total_cost"))}
+
+    table = _or(_merge_stream(spark, stream, merge, root), spark.createDataFrame(
+        [], "feed string, campaign_date date, utm_source string, utm_medium string, utm_campaign string, total_cost bigint"))
     return table.select("feed", "utm_source", "utm_medium", "utm_campaign", "campaign_date", "total_cost")
 
 

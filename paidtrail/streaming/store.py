@@ -57,6 +57,11 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.table_path(table, version))
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """The rows of all committed batches, for a table that each batch only adds to."""
+        paths = [self.table_path(table, version) for version in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
         """Write every table of batch ``version``, then mark the batch committed."""
         for name, df in tables.items():

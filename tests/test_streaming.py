@@ -177,3 +177,13 @@ def test_waiting_files_make_one_batch_of_spend(spark, tmp_path):
     found = stream_jobs.streaming_campaign_daily_spend(spark, feeds, str(tmp_path / "job"))
     assert {(r.feed, r.total_cost) for r in found.collect()} == {("vk_ads", 6), ("ya_ads", 6)}
     assert SnapshotStore(spark, str(tmp_path / "job/state")).versions() == [0]
+
+
+def test_repeated_and_late_visits_count_once_without_stream_state(spark, tmp_path):
+    """Sets of visitors kept in the stream's own state grew in memory with every visit."""
+    seen = dt.datetime(2026, 1, 1)
+    for day in (1, 2):  # The second batch repeats a visit, with and without a visitor, and brings a late one.
+        rows = [("a", seen, "vk", "cpc", "a"), (None, seen, "vk", "cpc", "a"), (f"late {day}", seen, "vk", "cpc", "a")]
+        found = stream_jobs.streaming_visitors_by_date(spark, _files(spark, tmp_path / "s", rows, schemas.SESSIONS_CORE), str(tmp_path / "job"))
+        assert [tuple(r) for r in found.collect()] == [(seen.date(), 1 + day)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
