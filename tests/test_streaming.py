@@ -187,3 +187,12 @@ def test_repeated_and_late_visits_count_once_without_stream_state(spark, tmp_pat
         found = stream_jobs.streaming_visitors_by_date(spark, _files(spark, tmp_path / "s", rows, schemas.SESSIONS_CORE), str(tmp_path / "job"))
         assert [tuple(r) for r in found.collect()] == [(seen.date(), 1 + day)]
     assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_late_spend_is_added_without_stream_state(spark, tmp_path):
+    for cost, total in ((None, None), (2, 2), (3, 5)):
+        row = (dt.date(2026, 1, 1), "vk", "cpc", None, cost)
+        feeds = {"vk_ads": _files(spark, tmp_path / "vk", [row], schemas.ADS_CORE)}
+        found = stream_jobs.streaming_campaign_daily_spend(spark, feeds, str(tmp_path / "job"))
+        assert [r.total_cost for r in found.collect()] == [total]
+    assert not (tmp_path / "job/checkpoint/state").exists()
