@@ -28,9 +28,27 @@ def visits_without_texts(sessions_full: DataFrame) -> DataFrame:
     return sessions_full.withColumns({name: F.xxhash64(name) for name in ("landing_page", "content")})
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for wide rows of which few are repeated, without shuffling them all.
+
+    Only a 64-bit code of each row is shuffled, to find the codes that occur twice or more.  They are marked in a
+    table of bits, which is broadcast: at most 2^20 words of 64 bits, however many rows there are.  Rows whose bit
+    is not set have no equal and stay where they are; the others, a few without an equal among them, are compared whole.
+    """
+    code = F.xxhash64(*rows.columns)
+    word, bit = F.shiftrightunsigned(code, 44), (F.shiftrightunsigned(code, 38) % 64).cast("int")
+    repeated = rows.select(code.alias("code"), word.alias("_word"), bit.alias("bit")) \
+        .groupBy("code", "_word", "bit").agg(F.count("*").alias("copies")).where("copies > 1")
+    marks = repeated.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("_marks"))
+    marked = rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(marks), "_word", "left") \
+        .withColumn("_repeated", F.coalesce(F.getbit("_marks", "_bit") == 1, F.lit(False)))
+    return marked.where(~F.col("_repeated")).select(rows.columns) \
+        .unionAll(marked.where("_repeated").select(rows.columns).distinct())
+
+
 def sessions_deduplicated(sessions_full: DataFrame) -> DataFrame:
     """One row per distinct visit row over all seven columns."""
-    return sessions_full.distinct()
+    return distinct_rows(sessions_full)
 
 
 def leads_deduplicated(leads_full: DataFrame) -> DataFrame:

@@ -28,3 +28,10 @@ def test_alerts_count_visits_by_codes_of_their_texts(spark, monkeypatch):
     found = alerts.campaign_anomaly_alerts(spark.createDataFrame(rows * 2, schemas.SESSIONS_FULL), ads).collect()
     assert [(r.alert_date, r.metric, r.value) for r in found] == [(AT.date(), "visits", 9)]
     assert dict(seen[0].dtypes)["landing_page"] == "bigint"
+
+
+def test_only_rows_with_an_equal_are_shuffled_whole(spark):
+    rows = ROWS + [("a", AT, None, "vk", None, None, "/1"), ("a", AT, "/1", "vk", None, None, None)]
+    found = quality.sessions_deduplicated(spark.createDataFrame(rows, schemas.SESSIONS_FULL))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, spark.createDataFrame(list(set(rows)), schemas.SESSIONS_FULL).collect()))
+    assert "_marks" in found._jdf.queryExecution().optimizedPlan().toString()
