@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidtrail.operators.quality import distinct_rows
+
 #: The column that dates a row, and those that link it to other tables.
 TABLES = {
     "sessions": ("visit_date", ["visitor_id"]),
@@ -49,7 +51,7 @@ def prepare_inputs(tables: dict[str, DataFrame], folder: str, since: dt.date | N
         if since is not None:
             rows = rows.where(F.col("day") >= F.lit(since))
         unlinked = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in links])
-        clean = _store_by_day(rows.where(~unlinked).distinct(), os.path.join(folder, "clean", name), since)
+        clean = _store_by_day(distinct_rows(rows.where(~unlinked)), os.path.join(folder, "clean", name), since)
         _store_by_day(rows.where(unlinked), os.path.join(folder, "quarantine", name), since)
         if since is not None:
             clean = clean.where(F.col("day") >= F.lit(since))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from paidtrail.operators import intake, quality
 from paidtrail.operators.intake import prepare_inputs
 from paidtrail.sources import readers, schemas
 
@@ -39,3 +40,13 @@ def test_late_rows_change_only_days_from_the_given_one(spark, tmp_path):
     assert sorted(tuple(r)[1:] for r in report) == [(days[1].date(), 2, 2, 0, 0), (days[2].date(), 2, 1, 0, 1)]
     assert {f.name for f in (tmp_path / "clean/sessions/day=2025-12-01").iterdir()} == before
     assert spark.read.parquet(str(tmp_path / "clean/sessions")).count() == 4
+
+
+def test_clean_rows_are_told_apart_by_codes(spark, tmp_path, monkeypatch):
+    """Whole rows are shuffled once, to their days, and not to find repeats as well."""
+    seen = []
+    monkeypatch.setattr(intake, "distinct_rows", lambda rows: seen.append(rows.count()) or quality.distinct_rows(rows))
+    day = dt.datetime(2025, 12, 1)
+    rows = spark.createDataFrame([("a", day), ("a", day), ("b", day), (None, day)], "visitor_id string, visit_date timestamp_ntz")
+    assert [tuple(r) for r in intake.prepare_inputs({"sessions": rows}, str(tmp_path)).collect()] == [("sessions", day.date(), 4, 2, 1, 1)]
+    assert seen == [3]
