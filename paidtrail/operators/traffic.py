@@ -141,38 +141,38 @@ def landing_page_performance(sessions_full: DataFrame, leads: DataFrame) -> Data
     after some visit to the page; leads_after: distinct leads created at or after a
     visit of the same visitor to the page.  A lead can count for several pages.
 
-    Plan: visits collapse to one row per (page, visitor) holding the first visit
-    time (combined map-side), and the visitor's distinct leads are counted against
-    it without pairing pages with leads: page rows and lead rows of a visitor are
-    scanned newest first (a lead before a page at the same instant), and the running
-    number of leads at a page row is the number created at or after that page's
-    first visit.  The scan runs through :func:`ordered_scan`, so a visitor with a
-    large share of all visits or leads is spread over many tasks.
+    Plan: codes of 96 bits stand for the pages, whose texts are much longer than the rest of a visit, until the
+    last join.  Visits collapse to one row per (page, visitor) holding the first visit time (combined map-side).
+    Leads are counted against the pages of visitors that have some, without pairing the two: page rows and lead
+    rows of a visitor are scanned newest first (a lead before a page at the same instant), and the running
+    number of leads at a page row is the number created at or after that page's first visit.  The scan runs
+    through :func:`ordered_scan`, so a visitor with a large share of all visits or leads is spread over many tasks.
     """
     from paidtrail.functions import descending_time_key, is_paid
+    from paidtrail.operators.attribution import visits_with_leads
     from paidtrail.operators.sequence import ordered_scan
 
-    pages = sessions_full.where(F.col("visitor_id").isNotNull()) \
-        .groupBy("landing_page", "visitor_id") \
-        .agg(F.min("visit_date").alias("_at"), F.max(is_paid("medium")).alias("_paid")) \
-        .select("visitor_id", "_at", F.lit(1).alias("_kind"), "landing_page", "_paid")
-    lead_rows = leads.where(F.col("visitor_id").isNotNull()) \
-        .select("visitor_id", "lead_id", F.col("created_at").alias("_at")).distinct() \
-        .select("visitor_id", "_at", F.lit(0).alias("_kind"),
-                F.lit(None).cast("string").alias("landing_page"), F.lit(None).cast("boolean").alias("_paid"))
-    events = pages.unionByName(lead_rows).withColumn("_newest_first", descending_time_key("_at"))
+    page = ["_page", "_page_check"]
+    coded = sessions_full.withColumns({"_page": F.xxhash64("landing_page"), "_page_check": F.hash("landing_page")})
+    visitors = coded.where(F.col("visitor_id").isNotNull()).groupBy(*page, "visitor_id") \
+        .agg(F.min("visit_date").alias("_at"), F.max(is_paid("medium")).alias("_paid"))
+    counts = visitors.groupBy(*page).agg(
+        F.count("*").alias("count_visitors"), F.count_if("_paid").alias("paid_visitors"))
+
+    known_leads = leads.where(F.col("visitor_id").isNotNull())
+    lead_rows = known_leads.select("visitor_id", "lead_id", F.col("created_at").alias("_at")).distinct().drop("lead_id")
+    events = visits_with_leads(visitors, known_leads).drop("_paid").withColumn("_kind", F.lit(1)) \
+        .unionByName(lead_rows.withColumn("_kind", F.lit(0)), allowMissingColumns=True) \
+        .withColumn("_newest_first", descending_time_key("_at"))
     scanned = ordered_scan(events, ["visitor_id"], ["_newest_first", "_kind"],
                            sums={"_leads_since": (F.col("_kind") == 0).cast("long")})
-    page_rows = scanned.where(F.col("_kind") == 1).select("landing_page", "_paid", "_leads_since", F.lit(1).alias("_visitor"))
+    followed = scanned.where("_kind = 1 and _leads_since > 0").groupBy(*page).agg(
+        F.count("*").alias("visitors_with_lead"), F.sum("_leads_since").alias("leads_after"))
+
     # A page seen only without a visitor cookie still has its row.
-    unknown = sessions_full.where(F.col("visitor_id").isNull()).select("landing_page").distinct() \
-        .select("landing_page", F.lit(False).alias("_paid"), F.lit(0).cast("long").alias("_leads_since"),
-                F.lit(0).alias("_visitor"))
-    return page_rows.unionByName(unknown).groupBy("landing_page").agg(
-        F.sum("_visitor").cast("long").alias("count_visitors"),
-        F.count(F.when(F.col("_paid"), True)).alias("paid_visitors"),
-        F.count(F.when(F.col("_leads_since") > 0, True)).alias("visitors_with_lead"),
-        F.coalesce(F.sum("_leads_since"), F.lit(0)).cast("long").alias("leads_after"))
+    texts = coded.select(*page, "landing_page").distinct()
+    return texts.join(counts, page, "left").join(followed, page, "left").select("landing_page", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("count_visitors", "paid_visitors", "visitors_with_lead", "leads_after")])
 
 
 def visitor_cohort_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:

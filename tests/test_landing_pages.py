@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from paidtrail.operators import traffic
+from paidtrail.operators import sequence, traffic
 from paidtrail.sources import schemas
 
 T0 = dt.datetime(2023, 6, 1, 8, 0)
@@ -67,3 +67,12 @@ def test_landing_pages_match_brute_force(spark):
     got = [tuple(r) for r in traffic.landing_page_performance(sessions, lead_df).collect()]
     got.sort(key=lambda r: (r[0] is None, r[0] or ""))
     assert got == _brute(visits, leads)
+
+
+def test_only_short_rows_of_visitors_with_leads_are_put_in_order(spark, monkeypatch):
+    visits, leads = _rows()
+    ordered, scan = [], sequence.ordered_scan
+    monkeypatch.setattr(sequence, "ordered_scan", lambda rows, *a, **b: ordered.append(rows) or scan(rows, *a, **b))
+    traffic.landing_page_performance(spark.createDataFrame(visits, schemas.SESSIONS_FULL), spark.createDataFrame(leads, schemas.LEADS_FULL))
+    assert "landing_page" not in ordered[0].columns
+    assert {r.visitor_id for r in ordered[0].collect()} == {"hot", "a", "b"}
