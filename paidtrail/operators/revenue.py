@@ -21,10 +21,11 @@ from paidtrail.functions.predicates import AD_PLATFORM_SOURCES
 
 
 def any_touch_revenue(sessions: DataFrame, leads: DataFrame, sources=AD_PLATFORM_SOURCES,
-                      by=("utm_source", "utm_medium")) -> DataFrame:
+                      by=("utm_source", "utm_medium"), visits: str | None = None) -> DataFrame:
     """Lead amounts credited to every matching visit, per ``by`` and lead day of month.
 
-    ``by`` is ('utm_source', 'utm_medium') or ('utm_source',).  Columns: ``by``,
+    ``by`` is ('utm_source', 'utm_medium') or ('utm_source',).  ``visits`` names the
+    column with the number of visits that a row of ``sessions`` stands for, if not one.  Columns: ``by``,
     campaign_date (two-digit day of month of created_at), total_revenue (NULL
     when every credited amount is NULL).  Only groups with a pair appear.
     """
@@ -32,7 +33,7 @@ def any_touch_revenue(sessions: DataFrame, leads: DataFrame, sources=AD_PLATFORM
     names = {"utm_source": "source", "utm_medium": "medium"}
     touches = sessions.where(F.col("visitor_id").isNotNull() & F.col("source").isin(*sources)) \
         .groupBy("visitor_id", *[F.col(names[b]).alias(b) for b in by]) \
-        .agg(F.count(F.lit(1)).alias("_touches"))
+        .agg((F.sum(visits) if visits else F.count("*")).alias("_touches"))
     credited = leads.where(F.col("visitor_id").isNotNull()) \
         .select("visitor_id", "amount", day_of_month_text("created_at").alias("campaign_date")) \
         .join(touches, "visitor_id", "inner")
@@ -41,7 +42,7 @@ def any_touch_revenue(sessions: DataFrame, leads: DataFrame, sources=AD_PLATFORM
 
 
 def cost_revenue_by_source(sessions: DataFrame, leads: DataFrame, ads: DataFrame,
-                           sources=AD_PLATFORM_SOURCES) -> DataFrame:
+                           sources=AD_PLATFORM_SOURCES, visits: str | None = None) -> DataFrame:
     """Spend against any-touch revenue per source.
 
     Cost rows are per feed, source and day of month; each takes the revenue of the
@@ -50,19 +51,19 @@ def cost_revenue_by_source(sessions: DataFrame, leads: DataFrame, ads: DataFrame
     """
     cost = ads.groupBy("feed", "utm_source", day_of_month_text("campaign_date").alias("campaign_date")) \
         .agg(F.sum("daily_spent").alias("total_cost"))
-    revenue = any_touch_revenue(sessions, leads, sources, by=("utm_source",))
+    revenue = any_touch_revenue(sessions, leads, sources, by=("utm_source",), visits=visits)
     return cost.join(revenue, ["utm_source", "campaign_date"], "left") \
         .groupBy("utm_source") \
         .agg(F.sum("total_cost").alias("total_cost"), F.sum("total_revenue").alias("total_revenue"))
 
 
 def cost_revenue_by_channel_day(sessions: DataFrame, leads: DataFrame, ads: DataFrame,
-                                sources=AD_PLATFORM_SOURCES) -> DataFrame:
+                                sources=AD_PLATFORM_SOURCES, visits: str | None = None) -> DataFrame:
     """Spend against any-touch revenue per day of month, source and medium."""
     cost = ads.groupBy("feed", "utm_source", "utm_medium",
                        day_of_month_text("campaign_date").alias("campaign_date")) \
         .agg(F.sum("daily_spent").alias("total_cost"))
-    revenue = any_touch_revenue(sessions, leads, sources, by=("utm_source", "utm_medium"))
+    revenue = any_touch_revenue(sessions, leads, sources, by=("utm_source", "utm_medium"), visits=visits)
     return cost.join(revenue, ["utm_source", "utm_medium", "campaign_date"], "left") \
         .groupBy("campaign_date", "utm_source", "utm_medium") \
         .agg(F.sum("total_cost").alias("total_cost"), F.sum("total_revenue").alias("total_revenue"))
