@@ -31,3 +31,8 @@ def _reports_that_shuffle_visitors(spark, data_dir, monkeypatch, job, names) ->
 def test_traffic_reports_share_one_shuffle_of_visitors(spark, data_dir, monkeypatch):
     names = [name for name in jobs.DASHBOARD_REPORTS if name.startswith("visitors_by_")]
     assert len(names) == 7 and not _reports_that_shuffle_visitors(spark, data_dir, monkeypatch, jobs.dashboard_refresh, names)
+
+
+def test_revenue_reports_join_leads_to_visitors_where_they_are(spark, data_dir, monkeypatch):
+    names = ["cost_revenue_by_source", "cost_revenue_by_channel_day"]
+    assert not _reports_that_shuffle_visitors(spark, data_dir, monkeypatch, jobs.nightly_marketing_report, names)
