@@ -1,12 +1,12 @@
 """Attribution history: how the mart looked at the end of every day.
 
 Rebuilding the last-paid-click mart once per calendar date would cost one full
-pass per day.  Instead each visitor's timeline is cut into epochs: between two
-consecutive paid-visit instants the chosen visit stays the same, and within an
+pass per day.  Instead each visitor's timeline is cut into epochs: from the last
+paid visit of a day to the next day with one the chosen visit stays the same, and within an
 epoch the attached lead, once it exists, is always the first lead created at or
 after the epoch's visit (a later-known lead can never be earlier).  Each epoch
 therefore adds a visitor to its source from one day until the day the next
-instant replaces it, and its lead from the lead's creation day within that span.
+one replaces it, and its lead from the lead's creation day within that span.
 Those are +1 / -1 events per (source, day); a running sum per source over the
 days gives every day's mart totals.
 """
@@ -17,16 +17,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paidtrail.functions import descending_time_key, is_paid, null_last_key
-from paidtrail.operators.attribution import LEAD_OUT
-from paidtrail.operators.sequence import ordered_scan
 
 
-def _best_visit_per_instant(sessions: DataFrame) -> DataFrame:
-    """One row per (visitor_id, visit_date) of paid visits with the winning UTM."""
-    best = F.min(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(null_last_key("source", "medium", "campaign"))],
-                          F.col("source").alias("utm_source"))).alias("_v")
-    return sessions.where(is_paid("medium")).groupBy("visitor_id", "visit_date").agg(best) \
-        .select("visitor_id", "visit_date", F.col("_v.utm_source").alias("utm_source"))
+def _epochs(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The last paid visit of each visitor's day, the day of the next one, and the first lead from the visit on.
+
+    A visit that another follows on the same day is in no mart, so one visit and two leads a day are all that
+    has to be put in order.  That bounds the rows of one visitor by the days of the log.
+    """
+    best = F.min(F.struct(descending_time_key("visit_date").alias("newest"), *[
+        k.alias(name) for k, name in zip(null_last_key("source", "medium", "campaign"), ("a", "source", "b", "medium", "c", "campaign"))]))
+    visits = sessions.where(is_paid("medium")).groupBy("visitor_id", F.to_date("visit_date").alias("day")) \
+        .agg(F.max("visit_date").alias("visit_date"), best["source"].alias("utm_source"))
+
+    key = null_last_key("created_at", "lead_id", "amount", "status_id", "closing_reason")
+    lead = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)], "created_at", "amount")
+    first_leads = leads.where(F.col("visitor_id").isNotNull()).withColumn("day", F.to_date("created_at")) \
+        .join(visits.drop("utm_source"), ["visitor_id", "day"], "left").groupBy("visitor_id", "day").agg(
+            F.min(lead).alias("first"), F.min(F.when(F.col("created_at") >= F.col("visit_date"), lead)).alias("first_after"))
+
+    days = visits.withColumn("is_visit", F.lit(True)).join(first_leads, ["visitor_id", "day"], "full")
+    later = Window.partitionBy("visitor_id").orderBy(F.desc_nulls_first("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "visitor_id", "visit_date", "utm_source", "is_visit", F.min(F.when(F.col("is_visit"), F.col("day"))).over(later).alias("_next"),
+        F.when(F.col("day").isNotNull(), F.least("first_after", F.min("first").over(later))).alias("_first_lead")).where("is_visit")
 
 
 def attributed_revenue_as_of_day(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -38,30 +52,9 @@ def attributed_revenue_as_of_day(sessions: DataFrame, leads: DataFrame) -> DataF
     lead, revenue sums their amount (NULL when none).  A row exists when the
     mart of D has a row with that source.
     """
-    instants = _best_visit_per_instant(sessions)
-    # Next paid instant of the same visitor: the previous row in newest-first order.
-    with_next = ordered_scan(instants.withColumn("_desc", descending_time_key("visit_date")),
-                             ["visitor_id"], ["_desc"], lags={"_next": "visit_date"})
-
-    # First lead at or after each instant: scan newest first, leads before visits
-    # at the same instant, keeping the running minimum lead (earliest, then ties).
-    lead_key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(
-        null_last_key("created_at", "lead_id", "amount", "status_id", "closing_reason"))],
-        *[F.col(c) for c in LEAD_OUT])
-    lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), lead_key.alias("_lead"))
-    visit_rows = instants.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("visit_date").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(lead_rows.schema["_lead"].dataType).alias("_lead"))
-    timeline = lead_rows.unionByName(visit_rows).withColumn("_desc", descending_time_key("_t"))
-    as_of = ordered_scan(timeline, ["visitor_id"], ["_desc", "_kind"], mins={"_first_lead": F.col("_lead")}) \
-        .where(F.col("_kind") == 1) \
-        .select(F.col("visitor_id").alias("_lv"), F.col("_t").alias("_lt"), "_first_lead")
-
-    epochs = with_next.join(as_of, (with_next["visitor_id"] == as_of["_lv"])
-                            & (with_next["visit_date"] == as_of["_lt"]), "left")
+    epochs = _epochs(sessions, leads)
     start = F.to_date("visit_date")
-    end = F.to_date("_next")
+    end = F.col("_next")
     lead_day = F.greatest(start, F.to_date("_first_lead.created_at"))
     has_lead = F.col("_first_lead").isNotNull() & (end.isNull() | (lead_day < end))
     amount = F.col("_first_lead.amount")
