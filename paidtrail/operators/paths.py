@@ -1,8 +1,8 @@
 """Visitor paths: browsing sessions, touches before a lead, and multi-touch credit.
 
 These reports order each visitor's visits in time.  A visitor can hold a large
-share of all rows (a crawler cookie does), so nothing here uses a plain
-``Window.partitionBy('visitor_id')``: ordered work runs through
+share of all rows (a crawler cookie does), so nothing here puts all visits of a
+visitor in one window: sessions are made day by day, other ordered work runs through
 :func:`paidtrail.operators.sequence.ordered_scan`, which spreads one visitor
 over many tasks, and per-lead work joins leads to per-visitor summaries whose
 size is bounded by the visitor's distinct channels, never by its visits.
@@ -15,7 +15,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,26 +49,27 @@ def visit_sessionization(sessions: DataFrame, gap: dt.timedelta = dt.timedelta(m
     session_start, session_end, visit_count (rows, repeats included) and
     paid_visits (rows with a paid medium).
 
-    Plan: visits collapse to one row per (visitor, instant) with counts, combined
-    map-side; one ordered scan gives each instant the previous instant, a second
-    numbers the sessions with a running sum of "new session" flags; a grouped
-    aggregate then closes each session.
+    Plan: each visitor's day is split on its own, so a crawler's visits are spread over many tasks.  Parts that a
+    pause of at most ``gap`` joins across midnight are then put together.  A day has few parts, as each but the
+    last is followed by a pause, so all parts of one visitor fit one task.
     """
-    gap_us = int(gap / dt.timedelta(microseconds=1))
-    instants = sessions.where(F.col("visitor_id").isNotNull()) \
-        .groupBy("visitor_id", "visit_date") \
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(is_paid("medium")).alias("_paid"))
-    with_prev = ordered_scan(instants, ["visitor_id"], ["visit_date"], lags={"_prev": "visit_date"})
-    starts = with_prev.withColumn(
-        "_new", F.when(F.col("_prev").isNull()
-                       | (elapsed("_prev", "visit_date") > duration(gap_us)), 1)
-        .otherwise(0))
-    numbered = ordered_scan(starts, ["visitor_id"], ["visit_date"], sums={"_session": F.col("_new")})
-    return numbered.groupBy("visitor_id", "_session").agg(
-        F.min("visit_date").alias("session_start"),
-        F.max("visit_date").alias("session_end"),
-        F.sum("_n").cast("long").alias("visit_count"),
-        F.sum("_paid").cast("long").alias("paid_visits")).drop("_session")
+    pause = duration(int(gap / dt.timedelta(microseconds=1)))
+
+    def numbered(rows: DataFrame, group: list[str]) -> DataFrame:
+        """Rows from ``start`` to ``end`` with the number of their session within ``group``."""
+        in_order = Window.partitionBy(*group).orderBy("start")
+        before = F.lag("end").over(in_order)
+        return rows.withColumn("opens", F.when(before.isNull() | (elapsed(before, "start") > pause), 1).otherwise(0)) \
+            .withColumn("session", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    visits = sessions.where(F.col("visitor_id").isNotNull()).select(
+        "visitor_id", F.to_date("visit_date").alias("day"), F.col("visit_date").alias("start"),
+        F.col("visit_date").alias("end"), is_paid("medium").alias("paid"))
+    parts = numbered(visits, ["visitor_id", "day"]).groupBy("visitor_id", "day", "session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("visits"), F.count_if("paid").alias("paid"))
+    return numbered(parts.drop("session"), ["visitor_id"]).groupBy("visitor_id", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("visits").alias("visit_count"), F.sum("paid").alias("paid_visits")).drop("session")
 
 
 def paid_touches_before_lead(sessions_full: DataFrame, leads: DataFrame) -> DataFrame:
