@@ -85,6 +85,14 @@ class Units:
         self.upto = np.append(0, np.cumsum(weights))
         inside = self.upto[self.edges[1:]] - self.upto[self.edges[:-1]]
         self.noise = np.log(weights / inside[self.group]).astype(np.float32)
+        # Noise is found by cells, two for each member of a group: ``guide`` has the first member in each.
+        self.cells = 2 * np.diff(self.edges)
+        self.first_cell = np.cumsum(self.cells) - self.cells
+        cell = np.arange(self.cells.sum()) - np.repeat(self.first_cell, self.cells)
+        begin = np.repeat(self.upto[self.edges[:-1]], self.cells) + cell / np.repeat(self.cells, self.cells) * np.repeat(inside, self.cells)
+        self.guide = np.searchsorted(self.upto, begin, side="right") - 1
+        self.ends = self.upto[1:].copy()
+        self.ends[self.edges[1:] - 1] = np.inf
         self.near = size + groups
         self.far = self.near + size + 1
         self.vectors = np.random.default_rng(3).normal(0, 0.1, (self.far + size + 1, DIMENSIONS + 1)).astype(np.float32)
@@ -122,32 +130,61 @@ class Units:
         last, before = self.near + last, self.far + before
         context = self.vectors.take(last, 0) + self.vectors.take(before, 0)
         to_context = np.zeros_like(context)
-        units, gradients = [], []
+        units, pulls = [], []
         for truth in (now, self.size + self.group[now]):
             group = self.group[truth]
-            low, high = self.upto[self.edges[group]], self.upto[self.edges[group + 1]]
             for draw in range(NOISE + 1):
-                unit = truth
-                if draw:
-                    unit = np.searchsorted(self.upto, low + random.random(len(now)) * (high - low), side="right") - 1
+                unit = self._drawn(group, random.random(len(now))) if draw else truth
                 out = self.vectors.take(unit, 0)
                 score = np.einsum("ij,ij->i", out, context) - self.noise[unit] - _LOG_NOISE
-                pull = ((draw == 0) - 1 / (1 + np.exp(-np.clip(score, -35, 35))))[:, None]
-                to_context += pull * out
+                pull = (draw == 0) - 1 / (1 + np.exp(-np.clip(score, -35, 35)))
+                out *= pull[:, None]
+                to_context += out
                 units.append(unit)
-                gradients.append(pull * context)
+                pulls.append(pull)
         to_context[:, -1] = 0
-        self._add(np.concatenate(units), np.concatenate(gradients))
+        self._add(np.concatenate(units), context, np.concatenate(pulls))
         self._add(last, to_context)
         self._add(before, to_context)
 
-    def _add(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+    def _drawn(self, group: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """The member of each group up to which its members have the given share of the group's tokens."""
+        low = self.upto[self.edges[group]]
+        at = low + share * (self.upto[self.edges[group + 1]] - low)
+        unit = self.guide[self.first_cell[group] + (share * self.cells[group]).astype(np.int64)]
+        behind = np.flatnonzero(self.ends[unit] <= at)
+        while len(behind):
+            unit[behind] += 1
+            behind = behind[self.ends[unit[behind]] <= at[behind]]
+        return unit
+
+    def _add(self, rows: np.ndarray, gradients: np.ndarray, pulls: np.ndarray | None = None) -> None:
+        """Move ``rows`` by their ``gradients``; with ``pulls``, these are repeated for all rows and multiplied with them."""
+        def of(places: np.ndarray) -> np.ndarray:
+            if pulls is None:
+                return gradients.take(places, 0)
+            found = gradients.take(places % len(gradients), 0)
+            found *= pulls.take(places)[:, None]
+            return found
+
         order = np.argsort(rows)
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, gradient = rows[first], np.add.reduceat(gradients.take(order, 0), first)
-        self.squares[rows] += np.square(gradient).mean(1)
-        self.vectors[rows] += RATE * gradient / np.sqrt(self.squares[rows])[:, None]
+        times = np.diff(first, append=len(rows))
+        # Most rows come once and have nothing to sum up.
+        once, repeated = times == 1, times > 1
+        gradient = np.empty((len(first), gradients.shape[1]), dtype=gradients.dtype)
+        gradient[once] = of(order[first[once]])
+        if repeated.any():
+            times_repeated = times[repeated]
+            gradient[repeated] = np.add.reduceat(of(order[np.repeat(repeated, times)]), np.cumsum(times_repeated) - times_repeated)
+        rows = rows[first]
+        squares = self.squares[rows] + np.square(gradient).mean(1)
+        self.squares[rows] = squares
+        gradient *= RATE
+        gradient /= np.sqrt(squares)[:, None]
+        gradient += self.vectors.take(rows, 0)
+        self.vectors[rows] = gradient
 
 
 @dataclass(frozen=True)

@@ -149,3 +149,22 @@ def test_notices_that_lack_words_of_their_template(spark, documents):
     model = licences.train(documents)
     for template in (set(licences._words(text)) for texts in licences.TEMPLATES.values() for text in texts):
         assert len(template - set(model.telling)) / len(template) < model.least_shared
+
+
+def test_noise_is_drawn_by_token_counts():
+    """Cells find the same members as a search over all counts, which took a fifth of the learning time."""
+    counts = np.sort(np.random.default_rng(1).zipf(1.3, 5000).clip(max=10**7))[::-1]
+    units = language_model.Units(counts)
+    group = np.repeat(np.arange(len(units.edges) - 1), 200)
+    share = np.random.default_rng(2).random(len(group))
+    low, high = units.upto[units.edges[group]], units.upto[units.edges[group + 1]]
+    assert (units._drawn(group, share) == np.searchsorted(units.upto, low + share * (high - low), side="right") - 1).all()
+
+
+def test_gradients_of_repeated_rows_are_summed():
+    units = language_model.Units(np.array([9, 5, 2]))
+    before, gradients = units.vectors.copy(), np.ones((2, language_model.DIMENSIONS + 1), dtype=np.float32)
+    units._add(np.array([1, 0, 1, 2]), gradients, np.array([1, 2, 3, 0], dtype=np.float32))
+    # The first steps are as long as the rate, whatever the gradient.
+    assert np.allclose((units.vectors - before)[:3, 0], [language_model.RATE, language_model.RATE, 0], atol=1e-5)
+    assert np.allclose(units.squares[:3], [4, 16, 0], atol=1e-5)
