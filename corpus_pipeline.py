@@ -25,12 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def _aside(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and all other columns in one, where their names can't clash with an operator's own."""
-    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    """doc_id, text, and all other columns in one, where their names can't clash with an operator's own.
+
+    No column comes twice: :func:`_back` reads all, so an operator that joins the documents twice can shuffle them once.
+    """
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
 
 
 def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns])
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

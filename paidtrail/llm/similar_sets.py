@@ -10,7 +10,8 @@ Texts with the same set are one set from the start.  For the rest:
    linked sets share at least one.  Lists that hold the same sets count as one list.
 2. **Block skipping.**  A list is sorted by set size.  For each set only the block whose sizes can
    reach the threshold is looked at, and within it only sets whose parity sketches
-   (a lower bound of the number of differing n-grams) allow a link.
+   (a lower bound of the number of differing n-grams) allow a link.  Sketches grow with the sets: a full one
+   would allow every link, and long texts that share a passage would become one neighbourhood.
 3. **Derived answers.**  A set that was reached from a similar one takes over that set's
    answers: it is compared only with sets that no one in its neighbourhood has reached yet, so n similar sets
    give n - 1 pairs instead of all of them.  Pairs from lists only say which sets belong to one neighbourhood.
@@ -36,6 +37,7 @@ from paidtrail.llm import words as W
 from paidtrail.llm.components import connected_components
 from paidtrail.llm.storage import stored
 
+#: Least bits of a sketch in the index lists.
 _SKETCH_BITS = 512
 #: Sets that one task compares with each other; more are cut into blocks, and each pair of blocks is a task.
 _BLOCK_SETS = 2048
@@ -81,15 +83,20 @@ class _Index:
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, codes, sizes, sets in self._described(batch.column(2)):
-                n = len(sizes)
-                parity = np.bincount(text * _SKETCH_BITS + (codes % np.uint64(_SKETCH_BITS)).astype(np.int64),
-                                     minlength=n * _SKETCH_BITS) & 1
-                sketch = np.packbits(parity.astype(np.uint8).reshape(n, -1), axis=1)
+                n, bits = len(sizes), self._sketch_bits(sizes, 4, _SKETCH_BITS)
+                ends = np.append(0, np.cumsum(bits))
+                places = ends[text] + (codes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+                parity = np.packbits((np.bincount(places, minlength=ends[-1]) & 1).astype(np.uint8))
+                sketch = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(parity)])
                 yield pa.record_batch([
                     batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(sizes),
-                    pa.array(sets.view(np.int64)), pa.array([s.tobytes() for s in sketch], pa.binary()),
+                    pa.array(sets.view(np.int64)), sketch,
                 ], names=["doc_id", "key", "n", "set", "sketch"])
 
+    def _sketch_bits(self, sizes: np.ndarray, each: int, least: int) -> np.ndarray:
+        """Powers of two with at least ``each`` bits for each differing n-gram that a link allows."""
+        return 1 << np.ceil(np.log2(np.maximum(2 * each * self.differing * sizes, least))).astype(np.int64)
+
     def list_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Index lists of each set, once for all copies that a task reads."""
         seen = _Seen()
@@ -141,12 +148,12 @@ class _Index:
 
         for rows in whole_groups(batches):
             key, n, sets = (rows[c].to_numpy() for c in ("list", "n", "set"))
-            sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
+            sketches = _Sketches(rows["sketch"].to_pylist())
             order = np.lexsort((sets, n, key))
             new: list[tuple[int, int]] = []
             for at in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-                words, names = sketch[at], sets[at]
-                for a, b in zip(*self._connect(n[at], lambda i, others: np.bitwise_count(words[others] ^ words[i]).sum(1, dtype=np.int64))):
+                names = sets[at]
+                for a, b in zip(*self._connect(n[at], lambda i, others: sketches.apart(at[i], at[others]))):
                     one, two = top(int(names[a])), top(int(names[b]))
                     if one != two:
                         above[one] = two
@@ -182,8 +189,7 @@ class _Index:
         for batch in batches:
             grams, sketches = batch.column(1), []
             codes, ends = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
-            for start, end in zip(ends, ends[1:]):
-                bits = 1 << int(max(64, 64 * self.differing * (end - start)) - 1).bit_length()
+            for start, end, bits in zip(ends, ends[1:], self._sketch_bits(np.diff(ends), 32, 64).tolist()):
                 places = (codes[start:end] & np.uint64(bits - 1)).astype(np.int64)
                 sketches.append(np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes())
             yield pa.record_batch([batch.column(0), pa.array(np.diff(ends).astype(np.int64)), pa.array(sketches, pa.binary())],
@@ -242,19 +248,26 @@ class _Sketches:
         self.length = np.array([len(s) for s in sketches])
         self.words = {}
         for size in np.unique(self.length).tolist():
-            at = np.flatnonzero((self.length == size) | (self.length == 2 * size))
-            place = np.zeros(len(sketches), dtype=np.int64)
-            place[at] = np.arange(len(at))
-            self.words[size] = place, np.stack([
-                np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, size // 8), axis=0) for i in at])
+            place, words = np.zeros(len(sketches), dtype=np.int64), []
+            for folds in (1, 2):
+                at = np.flatnonzero(self.length == folds * size)
+                place[at] = np.arange(len(at)) + sum(map(len, words))
+                both = np.frombuffer(b"".join([sketches[i] for i in at]), np.uint64).reshape(len(at), folds, size // 8)
+                words.append(np.bitwise_xor.reduce(both, axis=1))
+            self.words[size] = place, np.concatenate(words)
 
     def apart(self, i: int, others: np.ndarray) -> np.ndarray:
         """At least how many n-grams set ``i`` and the others, of similar sizes, have alone."""
-        found, size = np.zeros(len(others), dtype=np.int64), np.minimum(self.length[others], self.length[i])
-        for length in np.unique(size).tolist():
+        def count(length: int, others: np.ndarray) -> np.ndarray:
             place, words = self.words[length]
-            here = size == length
-            found[here] = np.bitwise_count(words[place[others[here]]] ^ words[place[i]]).sum(1, dtype=np.int64)
+            return np.bitwise_count(words[place[others]] ^ words[place[i]]).sum(1, dtype=np.int64)
+
+        own = int(self.length[i])
+        shorter = self.length[others] < own
+        if not shorter.any():
+            return count(own, others)
+        found = np.zeros(len(others), dtype=np.int64)
+        found[shorter], found[~shorter] = count(own // 2, others[shorter]), count(own, others[~shorter])
         return found
 
 

@@ -57,6 +57,24 @@ def test_repeated_passages_are_cut(spark, odd_documents):
     assert all(len(after[i].split()) == len(before[i].split()) - 50 for i in range(60, 70))
 
 
+def test_repeated_passages_shuffle_texts_once(spark, documents):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is reused only after it ran
+    try:
+        for docs in (documents, documents.select("doc_id", "text")):
+            plan = corpus_pipeline.cut_repeated_passages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+            assert re.search(r"ReusedExchange \[[^\]]*\btext#", plan)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_documents_may_have_no_other_columns(spark, documents):
+    docs = documents.select("doc_id", "text").where("doc_id between 60 and 69")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == ["doc_id", "text"] and len(kept.collect()) == 10
+
+
 def test_benchmark_passages_are_cut(spark, odd_documents, texts, tmp_path):
     passage = " ".join(texts[70].split()[20:60])
     spark.createDataFrame([(1, passage.upper()), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

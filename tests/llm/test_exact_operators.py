@@ -116,3 +116,15 @@ def test_long_texts_just_too_different_add_no_pairs(spark, monkeypatch):
         assert {i: c for i, c in found.items() if i < 1000} == {i: i for i in range(n)} and found[1011] == 1000
         # All pairs would be 780 and 3,160.
         assert max(counted) < 4 * n
+
+
+def test_long_texts_with_a_common_passage_are_no_neighbours(spark, monkeypatch):
+    counted = []
+    components = similar_sets.connected_components
+    monkeypatch.setattr(similar_sets, "connected_components", lambda links: counted.append(links.count()) or components(links))
+    passage = [f"p{i}" for i in range(150)]
+    rows = [(i, " ".join([*passage, *(f"w{i}-{j}" for j in range(3000))])) for i in range(60)]
+    rows.append((60, rows[0][1] + " end"))
+    found = similar_sets.linked_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 5, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(61)}
+    assert counted[0] == 1
