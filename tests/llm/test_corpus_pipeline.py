@@ -63,7 +63,7 @@ def test_repeated_passages_shuffle_texts_once(spark, documents):
     try:
         for docs in (documents, documents.select("doc_id", "text")):
             plan = corpus_pipeline.cut_repeated_passages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
-            assert re.search(r"ReusedExchange \[[^\]]*\btext#", plan)
+            assert len(re.findall(r"ReusedExchange \[[^\]]*\btext#", plan)) == 2  # three joins read them
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
